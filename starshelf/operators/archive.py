@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.functions import sql_rules as R
 from starshelf.operators.inspection import valid_element_counts
 from starshelf.functions.keys import good_keys
 from starshelf.params import LoadParams
@@ -83,3 +84,45 @@ def new_stars(lists: DataFrame, archive: DataFrame, params: LoadParams) -> DataF
     """Good keys with valid elements whose exact text is no archived star id."""
     seen = archive.select(F.col("star_id").alias("key")).distinct()
     return valid_element_counts(lists, params).join(seen, "key", "left_anti").select("key", "ccd", "n_valid")
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+ARCHIVE_SUMMARY_SQL = """
+SELECT CAST(ccd AS INTEGER) AS ccd, CAST(bucket AS INTEGER) AS bucket,
+       count(DISTINCT star_id) AS n_stars, count(*) AS n_rows
+FROM measurements GROUP BY ccd, bucket
+"""
+
+STAR_HISTORY_SQL = """
+WITH s AS (
+  SELECT coalesce(min(star_id) FILTER (WHERE regexp_matches(star_id, '^[^_]*_[^_]*_0[0-9]')), min(star_id)) AS star
+  FROM measurements
+)
+SELECT m.* FROM measurements m, s WHERE m.star_id = s.star
+"""
+
+ARCHIVE_DUPLICATES_SQL = """
+SELECT star_id, imageid, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_versions
+FROM (SELECT *, count(*) AS copies FROM measurements GROUP BY ALL) v
+GROUP BY star_id, imageid HAVING sum(copies) >= 2
+"""
+
+ROWS_PER_IMAGE_SQL = """
+SELECT ccd, imageid, count(*) AS n_rows, count(DISTINCT star_id) AS n_stars
+FROM measurements GROUP BY ccd, imageid
+"""
+
+ROWS_PER_NIGHT_SQL = """
+SELECT ccd, DATE '1970-01-01' + CAST(floor(("timestamp" - 43200) / 86400) AS INTEGER) AS night,
+       count(*) AS n_rows, count(DISTINCT star_id) AS n_stars, count(DISTINCT imageid) AS n_images
+FROM measurements GROUP BY ALL
+"""
+
+NEW_STARS_SQL = f"""
+SELECT key, ccd, count(*) AS n_valid
+FROM {R.good_list_elements()} e
+WHERE line IS NOT NULL AND bad_field IS NULL
+  AND key NOT IN (SELECT star_id FROM measurements)
+GROUP BY key, ccd
+"""

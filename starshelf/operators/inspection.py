@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starshelf.functions import sql_rules as R
 from starshelf.functions.keys import good_keys, selected_keys, with_key_parts
 from starshelf.functions.records import bad_field, token, tokenize
 from starshelf.operators.elements import classify, is_valid, parse_valid
@@ -159,3 +160,71 @@ def union_star_lists(lists: DataFrame, feed: DataFrame, params: LoadParams) -> D
 def valid_element_counts(lists: DataFrame, params: LoadParams) -> DataFrame:
     """Valid elements per good key (keys with none are absent)."""
     return good_elements(lists, params).where(is_valid()).groupBy("key", "ccd").agg(F.count("*").alias("n_valid"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names), standard parameters.
+
+_GOOD_ELEMENTS = R.good_list_elements("star_lists")
+
+VALIDATE_RECORDS_SQL = f"""
+SELECT key, pos, bad_field, reason FROM {R.classified(R.list_elements("star_lists"))} c WHERE bad_field IS NOT NULL
+"""
+
+BAD_KEYS_SQL = f"""
+SELECT key, ccd, key_reason AS reason FROM {R.keyed("star_lists")} k WHERE selected AND key_reason IS NOT NULL
+"""
+
+KEY_CENSUS_SQL = f"""
+SELECT c.class, coalesce(k.n_keys, 0) AS n_keys, coalesce(k.n_records, 0) AS n_records
+FROM (VALUES ('loaded'), ('bad'), ('ignored')) c(class)
+LEFT JOIN (
+  SELECT CASE WHEN NOT selected THEN 'ignored' WHEN key_reason IS NOT NULL THEN 'bad' ELSE 'loaded' END AS class,
+         count(*) AS n_keys, CAST(sum(len(lines)) AS BIGINT) AS n_records
+  FROM {R.keyed("star_lists")} s GROUP BY 1
+) k ON k.class = c.class
+"""
+
+KEY_RECORD_MISMATCH_SQL = f"""
+SELECT key, pos, star_id, ccd, ccd_num, star_id <> key AS star_mismatch, ccd_num <> ccd AS ccd_mismatch
+FROM {R.valid_rows(_GOOD_ELEMENTS, "key", "pos")} v
+WHERE star_id <> key OR ccd_num <> ccd
+"""
+
+REJECT_SUMMARY_SQL = f"""
+SELECT ccd, bucket, reason, count(*) AS n_records FROM {_GOOD_ELEMENTS} e WHERE bad_field IS NOT NULL GROUP BY ALL
+"""
+
+SAME_STAR_KEYS_SQL = f"""
+SELECT ccd, star_no, count(*) AS n_keys, string_agg(key, ',' ORDER BY key) AS keys
+FROM {R.good_keyed("star_lists")} g GROUP BY ccd, star_no HAVING count(*) >= 2
+"""
+
+REPEATED_RECORDS_SQL = f"""
+SELECT key, count(*) AS n_lines, count(*) - count(DISTINCT line) AS n_repeats
+FROM {R.list_elements("star_lists")} e GROUP BY key HAVING count(*) - count(DISTINCT line) > 0
+"""
+
+OUT_OF_ORDER_RECORDS_SQL = f"""
+SELECT key, count(*) AS n_valid, count(*) FILTER (WHERE prior_max > "timestamp") AS n_out_of_order
+FROM (
+  SELECT key, "timestamp", max("timestamp") OVER (
+    PARTITION BY key ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM {R.valid_rows(_GOOD_ELEMENTS, "key", "pos")} v
+) t GROUP BY key HAVING count(*) FILTER (WHERE prior_max > "timestamp") > 0
+"""
+
+SCAN_KEYS_SQL = "SELECT DISTINCT key FROM star_lists WHERE starts_with(key, 'ref_2_')"
+
+SCAN_SINGLE_LIST_SQL = f"""
+SELECT key, pos, line FROM {R.list_elements("(SELECT * FROM star_lists ORDER BY len(lines) DESC, key LIMIT 1)")} e
+"""
+
+TAG_WITH_KEY_SQL = f"""
+SELECT key, pos, key || ' ' || line AS line FROM {R.list_elements("bare_lists")} e
+"""
+
+UNION_STAR_LISTS_SQL = f"""
+SELECT key, line FROM {R.list_elements(R.good_keyed("star_lists"))} e
+UNION ALL
+SELECT key, line FROM {R.good_keyed("star_lines")} f WHERE line IS NOT NULL
+"""

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starshelf.functions import sql_rules as R
 from starshelf.functions.keys import good_keys, selected_keys
 from starshelf.operators.common import bounded_broadcast, ccd_list, grid
 from starshelf.params import LoadParams
@@ -164,3 +165,61 @@ def flush_batches(lists: DataFrame, params: LoadParams, keys_per_bin: int = DEFA
     keys = good_keys(lists.select("key"), params).select("key", "ccd", "star_no", "bucket")
     ranked = rank_in_cells(keys, params, keys_per_bin)
     return ranked.select("key", "ccd", "bucket", F.floor(F.col("rank") / params.flush_batch_size).cast("int").alias("batch"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names), standard parameters.
+
+_GOOD = R.good_keyed("star_lists")
+_RANKED = f"""(
+  SELECT key, ccd, star_no, bucket, len(lines) AS n_lines,
+    row_number() OVER (PARTITION BY ccd, bucket ORDER BY star_no, key) - 1 AS rnk,
+    count(*) OVER (PARTITION BY ccd, bucket) AS n
+  FROM {_GOOD} g
+)"""
+_CHUNKED = f"""(
+  SELECT *, CAST(least(rnk // (n // greatest(n // 100, 1)), greatest(n // 100, 1) - 1) AS INTEGER) AS chunk
+  FROM {_RANKED} r
+)"""
+
+STARS_PER_CCD_SQL = f"""
+SELECT CAST(c.ccd AS INTEGER) AS ccd, coalesce(k.n_keys, 0) AS n_keys, coalesce(k.n_bad, 0) AS n_bad
+FROM range(1, 5) c(ccd)
+LEFT JOIN (
+  SELECT ccd, count(*) AS n_keys, count(*) FILTER (WHERE key_reason IS NOT NULL) AS n_bad
+  FROM {R.keyed("star_lists")} s WHERE selected GROUP BY ccd
+) k ON k.ccd = c.ccd
+"""
+
+BUCKET_MEMBERS_SQL = f"""
+SELECT ccd, bucket, count(*) AS n_keys, string_agg(key, ',' ORDER BY key) AS members
+FROM {_GOOD} g GROUP BY ccd, bucket
+"""
+
+BUCKET_OCCUPANCY_SQL = f"""
+SELECT CAST(c.ccd AS INTEGER) AS ccd, CAST(b.bucket AS INTEGER) AS bucket,
+       coalesce(k.n_keys, 0) AS n_keys, coalesce(k.n_keys, 0) = 0 AS is_empty
+FROM range(1, 5) c(ccd) CROSS JOIN range(0, 6) b(bucket)
+LEFT JOIN (SELECT ccd, bucket, count(*) AS n_keys FROM {_GOOD} g GROUP BY ALL) k
+  ON k.ccd = c.ccd AND k.bucket = b.bucket
+"""
+
+BUCKET_PATH_SQL = f"""
+SELECT DISTINCT ccd, bucket, '/data/archive/ccd=' || ccd || '/bucket=' || bucket AS path FROM {_GOOD} g
+"""
+
+NUMBER_BUCKETS_SQL = f"""
+SELECT ccd, bucket, CAST(row_number() OVER (ORDER BY ccd, bucket) AS INTEGER) AS seq
+FROM (SELECT DISTINCT ccd, bucket FROM {_GOOD} g) c
+"""
+
+CHUNK_BUCKETS_SQL = f"SELECT key, ccd, star_no, bucket, chunk FROM {_CHUNKED} c"
+
+CHUNK_SIZES_SQL = f"SELECT ccd, bucket, chunk, count(*) AS n_keys FROM {_CHUNKED} c GROUP BY ALL"
+
+CHUNK_ROW_COUNTS_SQL = f"""
+SELECT ccd, bucket, chunk, count(*) AS n_keys, CAST(sum(n_lines) AS BIGINT) AS n_records,
+       CAST(max(n_lines) AS BIGINT) AS max_records
+FROM {_CHUNKED} c GROUP BY ALL
+"""
+
+FLUSH_BATCHES_SQL = f"SELECT key, ccd, bucket, CAST(rnk // 4 AS INTEGER) AS batch FROM {_RANKED} r"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starshelf.functions import sql_rules as R
 from starshelf.functions.keys import good_keys
 from starshelf.operators.common import bounded_broadcast, grid
 from starshelf.operators.elements import classify, is_valid
@@ -108,3 +109,41 @@ def ccd_completion(audit: DataFrame, params: LoadParams) -> DataFrame:
     return _completion(audit, params.num_buckets, "ccd").select(
         "ccd", "expected_buckets", "planned_buckets", "written_buckets", "grid_full", "complete"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names): what a correct quarantine load
+# into an empty archive gives, where every cell gains exactly its planned rows.
+
+CELL_AUDIT_SQL = f"""
+WITH keys AS (SELECT ccd, bucket, count(*) AS n_keys FROM {R.good_keyed("star_lists")} g GROUP BY ALL),
+rows AS (
+  SELECT ccd, bucket,
+    count(*) FILTER (WHERE line IS NOT NULL AND bad_field IS NULL) AS planned_rows,
+    count(*) FILTER (WHERE line IS NULL OR bad_field IS NOT NULL) AS rejected_rows
+  FROM {R.good_list_elements("star_lists")} e GROUP BY ALL
+)
+SELECT CAST(c.ccd AS INTEGER) AS ccd, CAST(b.bucket AS INTEGER) AS bucket,
+  coalesce(k.n_keys, 0) AS n_keys, coalesce(r.planned_rows, 0) AS planned_rows,
+  coalesce(r.rejected_rows, 0) AS rejected_rows, coalesce(r.planned_rows, 0) AS written_rows
+FROM range(1, 5) c(ccd) CROSS JOIN range(0, 6) b(bucket)
+LEFT JOIN keys k ON k.ccd = c.ccd AND k.bucket = b.bucket
+LEFT JOIN rows r ON r.ccd = c.ccd AND r.bucket = b.bucket
+"""
+
+LOAD_COMPLETION_SQL = f"""
+SELECT CAST(24 AS BIGINT) AS expected_buckets,
+  count(*) FILTER (WHERE planned_rows > 0) AS planned_buckets,
+  count(*) FILTER (WHERE written_rows > 0) AS written_buckets,
+  count(*) FILTER (WHERE written_rows > 0) >= 24 AS grid_full,
+  bool_and(written_rows = planned_rows) AS complete
+FROM ({CELL_AUDIT_SQL}) a
+"""
+
+CCD_COMPLETION_SQL = f"""
+SELECT ccd, CAST(6 AS BIGINT) AS expected_buckets,
+  count(*) FILTER (WHERE planned_rows > 0) AS planned_buckets,
+  count(*) FILTER (WHERE written_rows > 0) AS written_buckets,
+  count(*) FILTER (WHERE written_rows > 0) >= 6 AS grid_full,
+  bool_and(written_rows = planned_rows) AS complete
+FROM ({CELL_AUDIT_SQL}) a GROUP BY ccd
+"""

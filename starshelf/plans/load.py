@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starshelf.functions import sql_rules as R
 from starshelf.functions.keys import selected_keys
 from starshelf.operators.common import bounded_broadcast
 from starshelf.operators.elements import classify, is_valid, parse_valid
@@ -293,3 +294,53 @@ def upsert_lists(
         )
     finally:
         remove_own_folder(spark, stage)
+
+
+# Reference SQL (DuckDB, tables as views under their own names), standard parameters.
+
+_NEW_ROWS = R.valid_rows(R.good_list_elements("star_lists"), "key", "pos")
+
+INGEST_QUARANTINE_SQL = f"SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {_NEW_ROWS} n"
+
+INGEST_SQL = f"""
+SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {_NEW_ROWS} n
+WHERE NOT EXISTS (SELECT 1 FROM {R.keyed("star_lists")} k WHERE selected AND key_reason IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM {R.good_list_elements("star_lists")} e WHERE line IS NULL OR bad_field IS NOT NULL)
+"""
+
+INGEST_CCD_SQL = f"SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {_NEW_ROWS} n WHERE ccd = 2"
+
+INGEST_FEED_SQL = f"""
+SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {R.valid_rows(R.classified(R.good_keyed(R.current_feed())))} v
+"""
+
+INGEST_FEED_SINCE_SQL = f"""
+SELECT {R.ARCHIVE_COLUMNS_SQL}
+FROM {R.valid_rows(R.classified(R.good_keyed(R.current_feed(where="pushed_at > TIMESTAMPTZ '2025-01-08 18:00:00+00'"))))} v
+"""
+
+_BARE_AS_FULL = "(SELECT key, list_transform(lines, lambda e: key || ' ' || e) AS lines FROM bare_lists)"
+
+INGEST_BARE_SQL = f"""
+SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {R.valid_rows(R.good_list_elements(_BARE_AS_FULL))} v
+"""
+
+RELOAD_CELLS_SQL = f"""
+SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {_NEW_ROWS} n
+UNION ALL
+SELECT {R.ARCHIVE_COLUMNS_SQL} FROM measurements m
+WHERE (ccd, bucket) NOT IN (SELECT DISTINCT ccd, bucket FROM {_NEW_ROWS} c)
+"""
+
+UPSERT_MEASUREMENTS_SQL = f"""
+WITH new_rows AS (SELECT * FROM {_NEW_ROWS} n),
+winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY star_id, imageid ORDER BY key DESC, pos DESC) AS rn FROM new_rows
+  ) r WHERE rn = 1
+)
+SELECT {R.ARCHIVE_COLUMNS_SQL} FROM winners
+UNION ALL
+SELECT {R.ARCHIVE_COLUMNS_SQL} FROM measurements m
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.star_id = m.star_id AND w.imageid = m.imageid)
+"""

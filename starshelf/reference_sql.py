@@ -1,8 +1,65 @@
-"""Reference SQL for DuckDB, kept beside the library as an independent statement of results.
+"""Reference SQL for DuckDB, gathered by report name.
 
-Each constant lives next to the operator it describes; this module gathers them by report name.
+Each statement lives as a constant beside the code of the report it describes and states the
+report's result independently, over the tables registered as views under their own names.
+Approximate reports have none: their results are checked against error bounds instead.
 """
 
 from __future__ import annotations
 
-REFERENCE_SQL: dict[str, str] = {}
+from starshelf.operators import archive, feed, inspection, planning
+from starshelf.plans import audit, load, maintenance, resume
+from starshelf.sources import kvstore
+from starshelf.streaming import feed_stream
+
+REFERENCE_SQL: dict[str, str] = {
+    "archive_summary": archive.ARCHIVE_SUMMARY_SQL,
+    "star_history": archive.STAR_HISTORY_SQL,
+    "archive_duplicates": archive.ARCHIVE_DUPLICATES_SQL,
+    "rows_per_image": archive.ROWS_PER_IMAGE_SQL,
+    "rows_per_night": archive.ROWS_PER_NIGHT_SQL,
+    "new_stars": archive.NEW_STARS_SQL,
+    "feed_conflicts": feed.FEED_CONFLICTS_SQL,
+    "late_records": feed.LATE_RECORDS_SQL,
+    "top_keys_by_records": feed.TOP_KEYS_BY_RECORDS_SQL,
+    "feed_to_lists": feed.FEED_TO_LISTS_SQL,
+    "stars_per_ccd": planning.STARS_PER_CCD_SQL,
+    "bucket_members": planning.BUCKET_MEMBERS_SQL,
+    "bucket_occupancy": planning.BUCKET_OCCUPANCY_SQL,
+    "bucket_path": planning.BUCKET_PATH_SQL,
+    "number_buckets": planning.NUMBER_BUCKETS_SQL,
+    "chunk_buckets": planning.CHUNK_BUCKETS_SQL,
+    "chunk_sizes": planning.CHUNK_SIZES_SQL,
+    "chunk_row_counts": planning.CHUNK_ROW_COUNTS_SQL,
+    "flush_batches": planning.FLUSH_BATCHES_SQL,
+    "validate_records": inspection.VALIDATE_RECORDS_SQL,
+    "bad_keys": inspection.BAD_KEYS_SQL,
+    "key_census": inspection.KEY_CENSUS_SQL,
+    "key_record_mismatch": inspection.KEY_RECORD_MISMATCH_SQL,
+    "reject_summary": inspection.REJECT_SUMMARY_SQL,
+    "same_star_keys": inspection.SAME_STAR_KEYS_SQL,
+    "repeated_records": inspection.REPEATED_RECORDS_SQL,
+    "out_of_order_records": inspection.OUT_OF_ORDER_RECORDS_SQL,
+    "scan_keys": inspection.SCAN_KEYS_SQL,
+    "scan_single_list": inspection.SCAN_SINGLE_LIST_SQL,
+    "tag_with_key": inspection.TAG_WITH_KEY_SQL,
+    "union_star_lists": inspection.UNION_STAR_LISTS_SQL,
+    "ingest": load.INGEST_SQL,
+    "ingest_quarantine": load.INGEST_QUARANTINE_SQL,
+    "ingest_ccd": load.INGEST_CCD_SQL,
+    "ingest_feed": load.INGEST_FEED_SQL,
+    "ingest_feed_since": load.INGEST_FEED_SINCE_SQL,
+    "ingest_bare": load.INGEST_BARE_SQL,
+    "reload_cells": load.RELOAD_CELLS_SQL,
+    "upsert_measurements": load.UPSERT_MEASUREMENTS_SQL,
+    "resume_load": resume.RESUME_LOAD_SQL,
+    "cell_audit": audit.CELL_AUDIT_SQL,
+    "load_completion": audit.LOAD_COMPLETION_SQL,
+    "ccd_completion": audit.CCD_COMPLETION_SQL,
+    "dedupe_archive": maintenance.DEDUPE_ARCHIVE_SQL,
+    "compact_cells": maintenance.COMPACT_CELLS_SQL,
+    "migrate_bare_archive": maintenance.MIGRATE_BARE_ARCHIVE_SQL,
+    "stream_ingest": feed_stream.STREAM_INGEST_SQL,
+    "stream_cell_counts": feed_stream.STREAM_CELL_COUNTS_SQL,
+    "stage_snapshot": kvstore.STAGE_SNAPSHOT_SQL,
+}
