@@ -14,18 +14,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder of this session (``spark.checkpoint.dir``), set only when missing in local mode."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder of this session (``spark.checkpoint.dir``), made only when missing in local mode."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running load jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="starshelf-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starshelf-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
