@@ -132,3 +132,22 @@ def current_feed(feed: str = "star_lines", where: str = "TRUE") -> str:
 
 
 ARCHIVE_COLUMNS_SQL = ", ".join(f'"{n}"' for n, _ in RECORD_FIELDS) + ", ccd, bucket"
+
+
+def ranked_keys(lists: str = "star_lists") -> str:
+    """Good keys with n_lines, their 0-based rank by (star_no, key) in the cell and the cell's key count n."""
+    return f"""(
+  SELECT key, ccd, star_no, bucket, len(lines) AS n_lines,
+    row_number() OVER (PARTITION BY ccd, bucket ORDER BY star_no, key) - 1 AS rnk,
+    count(*) OVER (PARTITION BY ccd, bucket) AS n
+  FROM {good_keyed(lists)} g
+)"""
+
+
+def chunked_keys(lists: str = "star_lists", chunk_keys: int = 100) -> str:
+    """Ranked good keys plus their write chunk: k = max(n // M, 1), chunk = min(rnk // (n // k), k - 1)."""
+    k = f"greatest(n // {chunk_keys}, 1)"
+    return f"""(
+  SELECT *, CAST(least(rnk // (n // {k}), {k} - 1) AS INTEGER) AS chunk
+  FROM {ranked_keys(lists)} r
+)"""

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import archive as archive_ops
 from starshelf.operators import feed as feed_ops
-from starshelf.operators import inspection, planning
+from starshelf.operators import inspection, planning, steps
 from starshelf.params import LoadParams
-from starshelf.plans import audit, load
+from starshelf.plans import audit, load, writes
 from starshelf.plans.storage import path_exists
-from starshelf.schema import ARCHIVE_SCHEMA
+from starshelf.schema import ARCHIVE_SCHEMA, RECORD_NAMES, RECORD_SCHEMA
 from starshelf.sources.kvstore import snapshot_view
 from starshelf.sources.snapshot import read_archive, read_feed, read_lists
 from starshelf.streaming import feed_stream
@@ -220,6 +220,54 @@ def union_star_lists(spark: SparkSession, folder: str) -> DataFrame:
     return inspection.union_star_lists(lists_of(spark, folder), feed_of(spark, folder), STANDARD)
 
 
+# Steps of a load on their own.
+
+
+def filter_ccd_range(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.filter_ccd_range(lists_of(spark, folder), STANDARD)
+
+
+def parse_star_key(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.parse_star_key(lists_of(spark, folder), STANDARD)
+
+
+def assign_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.assign_bucket(lists_of(spark, folder), STANDARD)
+
+
+def scan_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.scan_lists(lists_of(spark, folder), STANDARD)
+
+
+def tokenize_records(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.tokenize_records(lists_of(spark, folder))
+
+
+def parse_records(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.parse_records(lists_of(spark, folder))
+
+
+def append_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the snapshot's valid records to a plain directory twice; report rows per star.
+
+    Appending never de-duplicates, so every star ends with twice its valid records.
+    """
+    path = new_run_dir(spark, "append") + "/records"
+    rows = load.valid_list_rows(lists_of(spark, folder), STANDARD).select(*RECORD_NAMES)
+    for _ in range(2):
+        writes.append_parquet(rows, path, STANDARD.write_slices)
+    return writes.rows_per_star(spark.read.schema(RECORD_SCHEMA).parquet(path))
+
+
+def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    return writes.write_partitioned(ingest_quarantine(spark, folder))
+
+
+def limit_output_files(spark: SparkSession, folder: str) -> DataFrame:
+    lists = lists_of(spark, folder)
+    return writes.limit_output_files(ingest_quarantine(spark, folder), planning.cell_key_counts(lists, STANDARD), STANDARD)
+
+
 # Loads.
 
 

@@ -170,16 +170,8 @@ def flush_batches(lists: DataFrame, params: LoadParams, keys_per_bin: int = DEFA
 # Reference SQL (DuckDB, tables as views under their own names), standard parameters.
 
 _GOOD = R.good_keyed("star_lists")
-_RANKED = f"""(
-  SELECT key, ccd, star_no, bucket, len(lines) AS n_lines,
-    row_number() OVER (PARTITION BY ccd, bucket ORDER BY star_no, key) - 1 AS rnk,
-    count(*) OVER (PARTITION BY ccd, bucket) AS n
-  FROM {_GOOD} g
-)"""
-_CHUNKED = f"""(
-  SELECT *, CAST(least(rnk // (n // greatest(n // 100, 1)), greatest(n // 100, 1) - 1) AS INTEGER) AS chunk
-  FROM {_RANKED} r
-)"""
+_RANKED = R.ranked_keys("star_lists")
+_CHUNKED = R.chunked_keys("star_lists", 100)
 
 STARS_PER_CCD_SQL = f"""
 SELECT CAST(c.ccd AS INTEGER) AS ccd, coalesce(k.n_keys, 0) AS n_keys, coalesce(k.n_bad, 0) AS n_bad

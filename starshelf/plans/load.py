@@ -160,6 +160,13 @@ def load_lists(
     write_cells(parse_valid(classified, "key", "pos"), cell_keys, archive_path, params, replace_cells)
 
 
+def valid_list_rows(lists: DataFrame, params: LoadParams) -> DataFrame:
+    """Archive rows, with ``key`` and ``pos``, of every valid element of the good selected keys."""
+    good = selected_keys(lists.select("key", "lines"), params).where(F.col("key_reason").isNull())
+    classified = classify(good.select("key", "ccd", "bucket", F.posexplode("lines").alias("pos", "line")))
+    return parse_valid(classified, "key", "pos")
+
+
 def prefix_with_key(bare_lists: DataFrame) -> DataFrame:
     """Turn the older store's 24-field elements into full records: key, one space, element."""
     return bare_lists.select("key", F.transform("lines", lambda e: F.concat(F.col("key"), F.lit(" "), e)).alias("lines"))

@@ -7,8 +7,8 @@ Approximate reports have none: their results are checked against error bounds in
 
 from __future__ import annotations
 
-from starshelf.operators import archive, feed, inspection, planning
-from starshelf.plans import audit, load, maintenance, resume
+from starshelf.operators import archive, feed, inspection, planning, steps
+from starshelf.plans import audit, load, maintenance, resume, writes
 from starshelf.sources import kvstore
 from starshelf.streaming import feed_stream
 
@@ -62,4 +62,13 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_ingest": feed_stream.STREAM_INGEST_SQL,
     "stream_cell_counts": feed_stream.STREAM_CELL_COUNTS_SQL,
     "stage_snapshot": kvstore.STAGE_SNAPSHOT_SQL,
+    "read_keyed_lists": kvstore.READ_KEYED_LISTS_SQL,
+    "filter_ccd_range": steps.FILTER_CCD_RANGE_SQL,
+    "parse_star_key": steps.PARSE_STAR_KEY_SQL,
+    "assign_bucket": steps.ASSIGN_BUCKET_SQL,
+    "scan_lists": steps.SCAN_LISTS_SQL,
+    "tokenize_records": steps.TOKENIZE_RECORDS_SQL,
+    "parse_records": steps.PARSE_RECORDS_SQL,
+    "append_parquet": writes.APPEND_PARQUET_SQL,
+    "write_partitioned": writes.WRITE_PARTITIONED_SQL,
 }
