@@ -331,23 +331,3 @@ _BARE_AS_FULL = "(SELECT key, list_transform(lines, lambda e: key || ' ' || e) A
 INGEST_BARE_SQL = f"""
 SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {R.valid_rows(R.good_list_elements(_BARE_AS_FULL))} v
 """
-
-RELOAD_CELLS_SQL = f"""
-SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {_NEW_ROWS} n
-UNION ALL
-SELECT {R.ARCHIVE_COLUMNS_SQL} FROM measurements m
-WHERE (ccd, bucket) NOT IN (SELECT DISTINCT ccd, bucket FROM {_NEW_ROWS} c)
-"""
-
-UPSERT_MEASUREMENTS_SQL = f"""
-WITH new_rows AS (SELECT * FROM {_NEW_ROWS} n),
-winners AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY star_id, imageid ORDER BY key DESC, pos DESC) AS rn FROM new_rows
-  ) r WHERE rn = 1
-)
-SELECT {R.ARCHIVE_COLUMNS_SQL} FROM winners
-UNION ALL
-SELECT {R.ARCHIVE_COLUMNS_SQL} FROM measurements m
-WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.star_id = m.star_id AND w.imageid = m.imageid)
-"""

@@ -80,13 +80,3 @@ def read_bare_archive(spark: SparkSession, root: str) -> DataFrame:
 def migrate_bare_archive(spark: SparkSession, old_root: str, new_root: str) -> None:
     """Copy a bare-number archive into ``ccd=``/``bucket=`` partition folders; the old tree stays."""
     read_bare_archive(spark, old_root).write.mode("append").partitionBy("ccd", "bucket").parquet(new_root)
-
-
-# Reference SQL (DuckDB, tables as views under their own names), with the archive holding
-# ``measurements`` before the rewrite.
-
-DEDUPE_ARCHIVE_SQL = "SELECT DISTINCT * FROM measurements"
-
-COMPACT_CELLS_SQL = "SELECT * FROM measurements"
-
-MIGRATE_BARE_ARCHIVE_SQL = "SELECT * FROM measurements"

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starshelf.functions import sql_rules as R
 from starshelf.functions.keys import selected_keys
 from starshelf.operators.common import bounded_broadcast
 from starshelf.operators.elements import classify, parse_valid
@@ -202,13 +201,3 @@ def resume_load(
     clean = pending.join(spark.createDataFrame(dirty, "ccd int, bucket int"), ["ccd", "bucket"], "left_anti")
     if clean.limit(1).count():
         publish_cells(spark, archive_path, state_path, params, clean)
-
-
-# Reference SQL (DuckDB, tables as views under their own names): the same rows as one
-# uninterrupted quarantine load into an archive that held ``measurements``.
-
-RESUME_LOAD_SQL = f"""
-SELECT {R.ARCHIVE_COLUMNS_SQL} FROM measurements
-UNION ALL
-SELECT {R.ARCHIVE_COLUMNS_SQL} FROM {R.valid_rows(R.good_list_elements("star_lists"))} v
-"""

@@ -2,14 +2,15 @@
 
 Each statement lives as a constant beside the code of the report it describes and states the
 report's result independently, over the tables registered as views under their own names.
-Approximate reports have none: their results are checked against error bounds instead.
+Approximate reports have none: their results are checked against error bounds instead. Jobs
+that rewrite an existing archive or read a live store have none here either: their SQL depends
+on the starting state a caller brings.
 """
 
 from __future__ import annotations
 
 from starshelf.operators import archive, feed, inspection, planning, steps
-from starshelf.plans import audit, load, maintenance, resume, writes
-from starshelf.sources import kvstore
+from starshelf.plans import audit, load, writes
 from starshelf.streaming import feed_stream
 
 REFERENCE_SQL: dict[str, str] = {
@@ -50,19 +51,11 @@ REFERENCE_SQL: dict[str, str] = {
     "ingest_feed": load.INGEST_FEED_SQL,
     "ingest_feed_since": load.INGEST_FEED_SINCE_SQL,
     "ingest_bare": load.INGEST_BARE_SQL,
-    "reload_cells": load.RELOAD_CELLS_SQL,
-    "upsert_measurements": load.UPSERT_MEASUREMENTS_SQL,
-    "resume_load": resume.RESUME_LOAD_SQL,
     "cell_audit": audit.CELL_AUDIT_SQL,
     "load_completion": audit.LOAD_COMPLETION_SQL,
     "ccd_completion": audit.CCD_COMPLETION_SQL,
-    "dedupe_archive": maintenance.DEDUPE_ARCHIVE_SQL,
-    "compact_cells": maintenance.COMPACT_CELLS_SQL,
-    "migrate_bare_archive": maintenance.MIGRATE_BARE_ARCHIVE_SQL,
     "stream_ingest": feed_stream.STREAM_INGEST_SQL,
     "stream_cell_counts": feed_stream.STREAM_CELL_COUNTS_SQL,
-    "stage_snapshot": kvstore.STAGE_SNAPSHOT_SQL,
-    "read_keyed_lists": kvstore.READ_KEYED_LISTS_SQL,
     "filter_ccd_range": steps.FILTER_CCD_RANGE_SQL,
     "parse_star_key": steps.PARSE_STAR_KEY_SQL,
     "assign_bucket": steps.ASSIGN_BUCKET_SQL,
