@@ -103,6 +103,10 @@ def feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.feed_conflicts(feed_of(spark, folder))
 
 
+def star_light_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return archive_ops.star_light_curves(measurements_of(spark, folder))
+
+
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.late_records(feed_of(spark, folder), STANDARD)
 

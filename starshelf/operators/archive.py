@@ -86,6 +86,30 @@ def new_stars(lists: DataFrame, archive: DataFrame, params: LoadParams) -> DataF
     return valid_element_counts(lists, params).join(seen, "key", "left_anti").select("key", "ccd", "n_valid")
 
 
+def star_light_curves(archive: DataFrame) -> DataFrame:
+    """Magnitude statistics of every star in every cell: the light curve in summary.
+
+    ``n_obs`` counts all of the star's rows and ``n_images`` its distinct images. Statistics use
+    finite magnitudes only (NaN, infinities and nulls are left out, and ``n_finite`` says how
+    many remain); ``sd_mag`` is the sample standard deviation, null below two values. Every
+    aggregate is partial before the shuffle, so a star holding a third of all rows still spreads
+    over every task until the final merge of one small row per task.
+    """
+    mag = F.col("mag")
+    finite = F.when(~F.isnan(mag) & (F.abs(mag) != F.lit(float("inf"))), mag)
+    return archive.groupBy("ccd", "bucket", "star_id").agg(
+        F.count("*").alias("n_obs"),
+        F.count_distinct("imageid").alias("n_images"),
+        F.count(finite).alias("n_finite"),
+        F.avg(finite).alias("mean_mag"),
+        F.stddev_samp(finite).alias("sd_mag"),
+        F.min(finite).alias("min_mag"),
+        F.max(finite).alias("max_mag"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their own names).
 
 ARCHIVE_SUMMARY_SQL = """
@@ -126,3 +150,14 @@ WHERE line IS NOT NULL AND bad_field IS NULL
   AND key NOT IN (SELECT star_id FROM measurements)
 GROUP BY key, ccd
 """
+
+# Means and deviations depend on summation order, so the tests hold this statement against
+# ``star_light_curves`` with a relative tolerance on those two columns.
+STAR_LIGHT_CURVES_SQL = """
+SELECT CAST(ccd AS INTEGER) AS ccd, CAST(bucket AS INTEGER) AS bucket, star_id,
+       count(*) AS n_obs, count(DISTINCT imageid) AS n_images,
+       count(fm) AS n_finite, avg(fm) AS mean_mag, stddev_samp(fm) AS sd_mag,
+       min(fm) AS min_mag, max(fm) AS max_mag, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM (SELECT *, CASE WHEN isfinite(mag) THEN mag END AS fm FROM measurements) m
+GROUP BY ccd, bucket, star_id
+"""

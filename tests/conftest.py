@@ -59,6 +59,17 @@ def duck001(sf001):
     return duck_over(sf001)
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_over(odd)
+
+
 @pytest.fixture()
 def workdir(spark) -> str:
     from starshelf.workspace import new_run_dir

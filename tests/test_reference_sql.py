@@ -21,3 +21,12 @@ def test_report_matches_reference_sql(spark, sf001, duck001, name):
     assert df.columns == columns
     only_spark, only_sql, ex_spark, ex_sql = bag_difference(got, want)
     assert (only_spark, only_sql) == (0, 0), f"spark-only {ex_spark} sql-only {ex_sql}"
+
+
+@pytest.mark.parametrize("name", JOB_REPORTS)
+def test_report_matches_reference_sql_over_odd_rows(spark, odd, duck_odd, name):
+    df = getattr(jobs, name)(spark, odd)
+    got = [tuple(r) for r in df.collect()]
+    want = duck_odd.execute(REFERENCE_SQL[name]).fetchall()
+    only_spark, only_sql, ex_spark, ex_sql = bag_difference(got, want)
+    assert (only_spark, only_sql) == (0, 0), f"spark-only {ex_spark} sql-only {ex_sql}"
