@@ -29,7 +29,7 @@ from starshelf.operators.common import bounded_broadcast
 from starshelf.operators.elements import classify, is_valid, parse_valid
 from starshelf.operators.feed import current_positions
 from starshelf.params import LoadParams
-from starshelf.plans.storage import path_exists, remove_own_folder
+from starshelf.plans.storage import path_exists, remove_own_folder, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, REJECTS_SCHEMA
 from starshelf.sources.snapshot import read_archive
 from starshelf.workspace import new_run_dir
@@ -295,10 +295,7 @@ def upsert_lists(
             )
             content = kept.select(*ARCHIVE_NAMES).unionByName(winners)
         content.write.partitionBy("ccd", "bucket").parquet(stage + "/cells")
-        staged = read_archive(spark, stage + "/cells")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ccd", "bucket").parquet(
-            archive_path
-        )
+        replace_partitions(read_archive(spark, stage + "/cells"), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
     finally:
         remove_own_folder(spark, stage)
 

@@ -10,27 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.plans.storage import remove_own_folder
+from starshelf.plans.storage import remove_own_folder, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, RECORD_NAMES, RECORD_SCHEMA
 from starshelf.sources.snapshot import read_archive
 from starshelf.workspace import new_run_dir
 
 
-def _replace_cells_from(spark: SparkSession, staged_path: str, archive_path: str) -> None:
-    staged = read_archive(spark, staged_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ccd", "bucket")
-        .parquet(archive_path)
-    )
-
-
 def _rewrite(spark: SparkSession, content: DataFrame, archive_path: str, name: str) -> None:
     stage = new_run_dir(spark, name)
     try:
         content.select(*ARCHIVE_NAMES).write.partitionBy("ccd", "bucket").parquet(stage)
-        _replace_cells_from(spark, stage, archive_path)
+        replace_partitions(read_archive(spark, stage), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
     finally:
         remove_own_folder(spark, stage)
 

@@ -27,7 +27,7 @@ from starshelf.operators.elements import classify, parse_valid
 from starshelf.operators.planning import chunk_buckets
 from starshelf.params import LoadParams
 from starshelf.plans.load import reject_rows, write_cells
-from starshelf.plans.storage import path_exists, remove_own_folder
+from starshelf.plans.storage import path_exists, remove_own_folder, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, REJECTS_SCHEMA
 from starshelf.sources.snapshot import read_archive
 from starshelf.workspace import new_run_dir
@@ -185,13 +185,7 @@ def resume_load(
         repair = new_run_dir(spark, "resume-repair")
         try:
             kept.unionByName(staged.select(*ARCHIVE_NAMES)).write.partitionBy("ccd", "bucket").parquet(repair)
-            (
-                read_archive(spark, repair)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("ccd", "bucket")
-                .parquet(archive_path)
-            )
+            replace_partitions(read_archive(spark, repair), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
         finally:
             remove_own_folder(spark, repair)
         log_progress(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -21,3 +24,26 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def replace_partitions(staged: DataFrame, path: str, partition_cols: Sequence[str], columns: Sequence[str] | None = None) -> None:
+    """Overwrite the partitions of ``path`` that a staged copy holds, file for file.
+
+    ``staged`` must be a plain read of a staged Parquet folder; ``columns`` picks and orders its
+    columns. Rows are shuffled on the partition columns and their source file, so every staged
+    file is copied by one task and a partition never ends with more data files than its staged
+    copy had, however Spark splits large files when reading them. Partitions absent from the
+    staged copy are left as they are, and each is swapped only after its new files are complete
+    (dynamic partition overwrite).
+    """
+    with_source = staged.withColumn("_source_file", F.col("_metadata.file_path"))
+    keep = list(columns) if columns is not None else list(staged.columns)
+    (
+        with_source.select(*keep, "_source_file")
+        .repartition(*partition_cols, "_source_file")
+        .drop("_source_file")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
