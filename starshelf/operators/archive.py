@@ -161,3 +161,10 @@ SELECT CAST(ccd AS INTEGER) AS ccd, CAST(bucket AS INTEGER) AS bucket, star_id,
 FROM (SELECT *, CASE WHEN isfinite(mag) THEN mag END AS fm FROM measurements) m
 GROUP BY ccd, bucket, star_id
 """
+
+# Exact counterparts of the approximate reports; the tests hold each estimate to its error bound
+# against these.
+
+DISTINCT_STARS_EXACT_SQL = "SELECT CAST(ccd AS INTEGER) AS ccd, count(DISTINCT star_id) AS n_stars FROM measurements GROUP BY ccd"
+
+LIST_LENGTHS_SQL = f"SELECT ccd, CAST(len(lines) AS BIGINT) AS n_lines FROM {R.good_keyed('star_lists')} g"
