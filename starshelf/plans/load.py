@@ -55,13 +55,16 @@ def _elements_of_selected(selected: DataFrame) -> DataFrame:
     )
 
 
-def slot_column(params: LoadParams) -> F.Column:
-    """Write slot of a row inside its cell; needs the cell's good-key count ``n_keys``."""
+def slot_column(params: LoadParams, spread: F.Column | None = None) -> F.Column:
+    """Write slot of a row inside its cell; needs the cell's good-key count ``n_keys`` (a null
+    count means one chunk). ``spread`` is the value rows are spread by, ``xxhash64(key, pos)``
+    unless given."""
     if params.chunk_keys is None:
         chunks = F.lit(1)
     else:
         chunks = F.greatest(F.floor(F.col("n_keys") / F.lit(params.chunk_keys)), F.lit(1))
-    return F.pmod(F.xxhash64("key", "pos"), chunks * F.lit(params.write_slices))
+    value = F.xxhash64("key", "pos") if spread is None else spread
+    return F.pmod(value, chunks * F.lit(params.write_slices))
 
 
 def write_cells(rows: DataFrame, cell_keys: DataFrame, path: str, params: LoadParams, replace_cells: bool = False) -> None:
@@ -260,8 +263,9 @@ def upsert_lists(
 
     Each merge key present among the new rows ends with exactly one row: the new one from the
     greatest key, last position. Old rows of other merge keys stay, repeats included. Only the
-    cells that gain or lose rows are rewritten; their new content is staged in the shared work
-    folder first, because a job cannot overwrite the files it is reading.
+    cells that gain or lose rows are rewritten, each as at most ``k * write_slices`` data files
+    (k from the cell's new good keys, as in a load); their new content is staged in the shared
+    work folder first, because a job cannot overwrite the files it is reading.
     """
     params.validate()
     selected = selected_keys(lists.select("key", "lines"), params)
@@ -294,7 +298,14 @@ def upsert_lists(
                 merge_keys, ["star_id", "imageid"], "left_anti"
             )
             content = kept.select(*ARCHIVE_NAMES).unionByName(winners)
-        content.write.partitionBy("ccd", "bucket").parquet(stage + "/cells")
+        # A rewritten cell keeps a load's file bound. Rows alternate between its slots in scan
+        # order, which spreads even many identical old rows and repeats on a retried task.
+        cell_keys = good.groupBy("ccd", "bucket").agg(F.count("*").alias("n_keys"))
+        placed = content.join(bounded_broadcast(cell_keys, params.grid_cells), ["ccd", "bucket"], "left")
+        slot = slot_column(params, F.monotonically_increasing_id())
+        placed.withColumn("slot", slot).repartition("ccd", "bucket", "slot").select(*ARCHIVE_NAMES).write.partitionBy(
+            "ccd", "bucket"
+        ).parquet(stage + "/cells")
         replace_partitions(read_archive(spark, stage + "/cells"), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
     finally:
         remove_own_folder(spark, stage)

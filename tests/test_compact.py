@@ -39,3 +39,25 @@ def test_compact_bound_holds_with_split_files(spark, sf01, workdir):
     assert counts and max(counts.values()) <= 2
     after = [tuple(r) for r in read_archive(spark, path).collect()]
     assert bag_difference(after, before)[:2] == (0, 0)
+
+
+def test_upsert_rewrites_cells_within_the_load_bound(spark, sf001, workdir):
+    from starshelf.operators.planning import cell_key_counts
+    from starshelf.plans.load import upsert_lists
+
+    path = workdir + "/archive"
+    jobs.measurements_of(spark, sf001).repartition(8).write.partitionBy("ccd", "bucket").parquet(path)
+    lists = jobs.lists_of(spark, sf001)
+    # Without coalescing, every shuffle partition writes its own files, as on a large input.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old_value = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        upsert_lists(spark, lists, path, jobs.STANDARD, rejects_path=workdir + "/rejects")
+    finally:
+        spark.conf.set(key, old_value)
+    counts = files_per_cell(spark, path)
+    params = jobs.STANDARD
+    for r in cell_key_counts(lists, params).collect():
+        bound = max(r.n_keys // params.chunk_keys, 1) * params.write_slices
+        assert counts[(r.ccd, r.bucket)] <= bound, (r.ccd, r.bucket, counts[(r.ccd, r.bucket)], bound)
