@@ -18,7 +18,7 @@ from starshelf.operators import archive as archive_ops
 from starshelf.operators import feed as feed_ops
 from starshelf.operators import inspection, planning, steps
 from starshelf.params import LoadParams
-from starshelf.plans import audit, load, writes
+from starshelf.plans import audit, load, maintenance, writes
 from starshelf.plans.storage import path_exists
 from starshelf.schema import ARCHIVE_SCHEMA, RECORD_NAMES, RECORD_SCHEMA
 from starshelf.sources.kvstore import snapshot_view
@@ -272,6 +272,11 @@ def limit_output_files(spark: SparkSession, folder: str) -> DataFrame:
     return writes.limit_output_files(ingest_quarantine(spark, folder), planning.cell_key_counts(lists, STANDARD), STANDARD)
 
 
+def cell_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files, rows and bytes per cell of a quarantine load, flagging cells above two files."""
+    return maintenance.cell_file_report(ingest_quarantine(spark, folder), max_files=2)
+
+
 # Loads.
 
 

@@ -1,4 +1,5 @@
-"""Archive maintenance: remove exact repeats, compact small files, migrate an old folder layout.
+"""Archive maintenance: remove exact repeats, compact small files, migrate an old folder layout,
+and a report of each cell's data files that tells which cells need compacting.
 
 Rewrites never read and overwrite the same files in one job. The new content is first written
 to a staging folder under the shared work folder; then the cells are replaced from there with a
@@ -70,3 +71,30 @@ def read_bare_archive(spark: SparkSession, root: str) -> DataFrame:
 def migrate_bare_archive(spark: SparkSession, old_root: str, new_root: str) -> None:
     """Copy a bare-number archive into ``ccd=``/``bucket=`` partition folders; the old tree stays."""
     read_bare_archive(spark, old_root).write.mode("append").partitionBy("ccd", "bucket").parquet(new_root)
+
+
+def cell_file_report(archive: DataFrame, max_files: int = 2) -> DataFrame:
+    """Data files, rows and bytes of every archive cell, and whether it holds more than ``max_files``.
+
+    File path and size come from the scan's ``_metadata`` column, so no data column is read and
+    the folders are never listed on the driver. Rows are first counted per file, a map-side
+    partial count that leaves one row per file, then files are summed per cell. A file split over
+    several read tasks is counted once, because its size is taken per file, not per split.
+    """
+    if max_files < 1:
+        raise ValueError("max_files must be at least 1")
+    meta = F.col("_metadata")
+    per_file = archive.select(
+        "ccd", "bucket", meta.getField("file_path").alias("file_path"), meta.getField("file_size").alias("file_size")
+    ).groupBy("ccd", "bucket", "file_path", "file_size").agg(F.count("*").alias("rows"))
+    return (
+        per_file.groupBy("ccd", "bucket")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("rows").alias("n_rows"),
+            F.sum("file_size").alias("total_bytes"),
+            F.min("file_size").alias("min_file_bytes"),
+            F.max("file_size").alias("max_file_bytes"),
+        )
+        .withColumn("needs_compaction", F.col("n_files") > F.lit(max_files))
+    )
