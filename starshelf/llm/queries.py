@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.llm import decontaminate, licenses, simhash
+from starshelf.llm import decontaminate, licenses, packing, simhash, tokenfiles
 from starshelf.llm.common import table
+from starshelf.llm.encoding import read_tokenizer
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +24,17 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in all documents."""
     return decontaminate.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def _tokenizer(name: str) -> str:
+    return read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}.json")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' ids, written to token files and read back."""
+    return tokenfiles.token_round_trip(table(spark, folder, "documents"), _tokenizer("byte_bpe_50k"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packing.pack_documents(table(spark, folder, "documents"), _tokenizer("word_bpe_49k"))
