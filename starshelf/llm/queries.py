@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.llm import decontaminate, licenses, packing, simhash, tokenfiles
+from starshelf.llm import decontaminate, imatch, licenses, linechunks, packing, simhash, tokenfiles, warc
 from starshelf.llm.common import table
 from starshelf.llm.encoding import read_tokenizer
 
@@ -38,3 +38,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack_documents(table(spark, folder, "documents"), _tokenizer("word_bpe_49k"))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages, written to WARC files and read back."""
+    return warc.archive_round_trip(table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages that other documents hold."""
+    return linechunks.remove_repeated_chunks(table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """I-Match fingerprints of all documents and of their edited forms."""
+    return imatch.edit_report(table(spark, folder, "documents"))
