@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.llm import decontaminate, imatch, licenses, linechunks, packing, simhash, tokenfiles, warc
+from starshelf.llm import (
+    decontaminate,
+    imatch,
+    licenses,
+    linechunks,
+    maintext,
+    packing,
+    quality,
+    simhash,
+    tokenfiles,
+    warc,
+)
 from starshelf.llm.common import table
 from starshelf.llm.encoding import read_tokenizer
 
@@ -26,18 +37,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_definition(name: str) -> str:
+    """A tokenizer of the folder that the environment variable TOKENIZER_DIR names."""
     return read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}.json")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' ids, written to token files and read back."""
-    return tokenfiles.token_round_trip(table(spark, folder, "documents"), _tokenizer("byte_bpe_50k"))
+    return tokenfiles.token_round_trip(table(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return packing.pack_documents(table(spark, folder, "documents"), _tokenizer("word_bpe_49k"))
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k"))
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +65,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """I-Match fingerprints of all documents and of their edited forms."""
     return imatch.edit_report(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and toxicity scores of all documents."""
+    return quality.judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all pages."""
+    return maintext.extract_main_text(table(spark, folder, "pages"))
