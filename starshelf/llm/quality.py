@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from operator import eq
 
@@ -83,10 +83,10 @@ class Logistic:
 
 @dataclass
 class Sample:
-    """Documents to fit on: text numbers, word sets, metadata, and labels (NaN where unknown)."""
+    """Documents to fit on: text numbers, distinct words (joined by blanks), metadata, and labels (NaN where unknown)."""
 
     stats: np.ndarray
-    words: list[set[bytes]]
+    words: list[bytes]
     meta: list[tuple[str | None, str | None, int]]
     label: np.ndarray
 
@@ -101,9 +101,11 @@ class Judge:
     views: tuple[Logistic, Logistic] | None = None
     combined: Logistic | None = None
 
-    def text_view(self, stats: np.ndarray, words: list[set[bytes]]) -> np.ndarray:
-        held = np.array([[w in found for w in self.words] for found in words], dtype=np.float64)
-        return np.c_[stats, held.reshape(len(words), len(self.words))]
+    def text_view(self, stats: np.ndarray, words: Iterable[set[bytes]]) -> np.ndarray:
+        held = np.zeros((len(stats), len(self.words)))
+        for row, found in enumerate(words):
+            held[row] = [w in found for w in self.words]
+        return np.c_[stats, held]
 
     def meta_view(self, meta: list[tuple[str | None, str | None, int]]) -> np.ndarray:
         x = np.zeros((len(meta), len(self.groups) + 2))
@@ -123,9 +125,15 @@ class Judge:
         return 1 / (1 + np.exp(-self.combined.margin(margins)))
 
 
-def telling_words(words: list[set[bytes]], label: np.ndarray) -> list[bytes]:
+def telling_words(words: list[bytes], label: np.ndarray) -> list[bytes]:
     """The words whose presence says most about the label."""
-    counts = [Counter(w for found, y in zip(words, label) if y == side for w in found) for side in (0, 1)]
+    # Most words are rare; they are dropped by their hashes before words are counted by name.
+    hashes = np.concatenate([np.fromiter(map(hash, found.split()), dtype=np.int64) for found in words])
+    kinds, docs = np.unique(hashes, return_counts=True)
+    frequent = set(kinds[docs >= WORD_DOCS].tolist())
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    for found, y in zip(words, label):
+        counts[int(y)].update(w for w in found.split() if hash(w) in frequent)
     sizes = [max(int((label == side).sum()), 1) for side in (0, 1)]
 
     def weight(word: bytes) -> float:
@@ -133,8 +141,7 @@ def telling_words(words: list[set[bytes]], label: np.ndarray) -> list[bytes]:
         expected = (no + yes) * sizes[1] / sum(sizes)
         return (yes - expected) ** 2 / (expected * (1 - sizes[1] / sum(sizes)) + 1)
 
-    frequent = [w for w in counts[0].keys() | counts[1].keys() if counts[0][w] + counts[1][w] >= WORD_DOCS]
-    return sorted(frequent, key=lambda w: (-weight(w), w))[:TELLING_WORDS]
+    return sorted(counts[0].keys() | counts[1].keys(), key=lambda w: (-weight(w), w))[:TELLING_WORDS]
 
 
 def co_train(sample: Sample) -> Judge:
@@ -148,7 +155,7 @@ def co_train(sample: Sample) -> Judge:
     judge.words = telling_words([sample.words[i] for i in taught], label[taught])
     groups = {(kind, value) for row in sample.meta for kind, value in enumerate(row[:2])}
     judge.groups = {group: at for at, group in enumerate(sorted(groups, key=str))}
-    views = judge.text_view(sample.stats, sample.words), judge.meta_view(sample.meta)
+    views = judge.text_view(sample.stats, (set(w.split()) for w in sample.words)), judge.meta_view(sample.meta)
     lessons = [(taught, label[taught]), (taught, label[taught])]
     free = np.flatnonzero(np.isnan(label))
     models = [Logistic.fit(x[rows], y) for x, (rows, y) in zip(views, lessons)]
@@ -198,7 +205,7 @@ def fit_judges(docs: DataFrame, labels: DataFrame, names: tuple[str, ...]) -> li
     found = rows.mapInArrow(run, f"doc_id long, lang string, source string, size long, {columns}, stats array<double>, words binary")
     rows = sorted(found.collect(), key=lambda r: r.doc_id)
     stats = np.array([r.stats for r in rows]).reshape(len(rows), len(text_stats(None)))
-    words = [set(bytes(r.words).split()) for r in rows]
+    words = [bytes(r.words) for r in rows]
     meta = [(r.lang, r.source, r.size) for r in rows]
     return [co_train(Sample(stats, words, meta, np.array([math.nan if r[n] is None else r[n] for r in rows]))) for n in names]
 
