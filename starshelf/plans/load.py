@@ -285,30 +285,31 @@ def upsert_lists(
     )
     stage = new_run_dir(spark, "upsert")
     winners.write.parquet(stage + "/winners")
-    try:
-        winners = spark.read.parquet(stage + "/winners")
-        old = read_archive(spark, archive_path) if path_exists(spark, archive_path) else None
-        merge_keys = winners.select("star_id", "imageid").distinct()
-        if old is None:
-            content = winners
-        else:
-            replaced = old.join(merge_keys, ["star_id", "imageid"], "left_semi")
-            touched = replaced.select("ccd", "bucket").union(winners.select("ccd", "bucket")).distinct()
-            kept = old.join(bounded_broadcast(touched, params.grid_cells), ["ccd", "bucket"], "left_semi").join(
-                merge_keys, ["star_id", "imageid"], "left_anti"
-            )
-            content = kept.select(*ARCHIVE_NAMES).unionByName(winners)
-        # A rewritten cell keeps a load's file bound. Rows alternate between its slots in scan
-        # order, which spreads even many identical old rows and repeats on a retried task.
-        cell_keys = good.groupBy("ccd", "bucket").agg(F.count("*").alias("n_keys"))
-        placed = content.join(bounded_broadcast(cell_keys, params.grid_cells), ["ccd", "bucket"], "left")
-        slot = slot_column(params, F.monotonically_increasing_id())
-        placed.withColumn("slot", slot).repartition("ccd", "bucket", "slot").select(*ARCHIVE_NAMES).write.partitionBy(
-            "ccd", "bucket"
-        ).parquet(stage + "/cells")
-        replace_partitions(read_archive(spark, stage + "/cells"), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
-    finally:
-        remove_own_folder(spark, stage)
+    winners = spark.read.parquet(stage + "/winners")
+    old = read_archive(spark, archive_path) if path_exists(spark, archive_path) else None
+    merge_keys = winners.select("star_id", "imageid").distinct()
+    touched = None
+    if old is None:
+        content = winners
+    else:
+        replaced = old.join(merge_keys, ["star_id", "imageid"], "left_semi")
+        touched = replaced.select("ccd", "bucket").union(winners.select("ccd", "bucket")).distinct()
+        touched.write.parquet(stage + "/touched")
+        touched = spark.read.parquet(stage + "/touched")
+        kept = old.join(bounded_broadcast(touched, params.grid_cells), ["ccd", "bucket"], "left_semi").join(
+            merge_keys, ["star_id", "imageid"], "left_anti"
+        )
+        content = kept.select(*ARCHIVE_NAMES).unionByName(winners)
+    # A rewritten cell keeps a load's file bound. Rows alternate between its slots in scan
+    # order, which spreads even many identical old rows and repeats on a retried task.
+    cell_keys = good.groupBy("ccd", "bucket").agg(F.count("*").alias("n_keys"))
+    placed = content.join(bounded_broadcast(cell_keys, params.grid_cells), ["ccd", "bucket"], "left")
+    slot = slot_column(params, F.monotonically_increasing_id())
+    placed.withColumn("slot", slot).repartition("ccd", "bucket", "slot").select(*ARCHIVE_NAMES).write.partitionBy(
+        "ccd", "bucket"
+    ).parquet(stage + "/cells")
+    replace_partitions(read_archive(spark, stage + "/cells"), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES, touched)
+    remove_own_folder(spark, stage)
 
 
 # Reference SQL (DuckDB, tables as views under their own names), standard parameters.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.plans.storage import remove_own_folder, replace_partitions
+from starshelf.plans.storage import path_of, remove_own_folder, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, RECORD_NAMES, RECORD_SCHEMA
 from starshelf.sources.snapshot import read_archive
 from starshelf.workspace import new_run_dir
@@ -19,11 +19,10 @@ from starshelf.workspace import new_run_dir
 
 def _rewrite(spark: SparkSession, content: DataFrame, archive_path: str, name: str) -> None:
     stage = new_run_dir(spark, name)
-    try:
-        content.select(*ARCHIVE_NAMES).write.partitionBy("ccd", "bucket").parquet(stage)
-        replace_partitions(read_archive(spark, stage), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
-    finally:
-        remove_own_folder(spark, stage)
+    content.select(*ARCHIVE_NAMES).write.partitionBy("ccd", "bucket").parquet(stage)
+    replace_partitions(read_archive(spark, stage), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
+    # After a failed swap the staged copy may be the only whole one, so it goes only now.
+    remove_own_folder(spark, stage)
 
 
 def dedupe_archive(spark: SparkSession, archive_path: str) -> None:
@@ -49,9 +48,6 @@ def compact_cells(spark: SparkSession, archive_path: str, max_files: int = 2) ->
     _rewrite(spark, content, archive_path, "compact")
 
 
-BARE_CELL_PATTERN = r"/([0-9]+)/([0-9]+)/[^/]+$"
-
-
 def read_bare_archive(spark: SparkSession, root: str) -> DataFrame:
     """Read an archive stored as ``{root}/{ccd}/{bucket}/*.parquet`` with bare number folders.
 
@@ -59,18 +55,23 @@ def read_bare_archive(spark: SparkSession, root: str) -> DataFrame:
     ``ccd`` and ``bucket`` are recovered from those folder names.
     """
     files = spark.read.schema(RECORD_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(root.rstrip("/") + "/*/*/")
-    path = F.col("_metadata.file_path")
-    rows = files.select(*RECORD_NAMES, path.alias("file_path")).where(F.col("file_path").rlike(BARE_CELL_PATTERN))
-    return rows.select(
-        *RECORD_NAMES,
-        F.regexp_extract("file_path", BARE_CELL_PATTERN, 1).cast("int").alias("ccd"),
-        F.regexp_extract("file_path", BARE_CELL_PATTERN, 2).cast("int").alias("bucket"),
+    # Folders are counted from the root, whose own name may be a number too.
+    levels = F.split(F.regexp_replace("_metadata.file_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), "/")
+    root_levels = len(path_of(spark, root).rstrip("/").split("/"))
+    rows = files.select(*RECORD_NAMES, levels.alias("levels")).where(F.size("levels") == root_levels + 3)
+    ccd, bucket = F.get("levels", F.lit(root_levels)), F.get("levels", F.lit(root_levels + 1))
+    return rows.where(ccd.rlike("^[0-9]+$") & bucket.rlike("^[0-9]+$")).select(
+        *RECORD_NAMES, ccd.try_cast("int").alias("ccd"), bucket.try_cast("int").alias("bucket")
     )
 
 
 def migrate_bare_archive(spark: SparkSession, old_root: str, new_root: str) -> None:
-    """Copy a bare-number archive into ``ccd=``/``bucket=`` partition folders; the old tree stays."""
-    read_bare_archive(spark, old_root).write.mode("append").partitionBy("ccd", "bucket").parquet(new_root)
+    """Copy a bare-number archive into ``ccd=``/``bucket=`` partition folders; the old tree stays.
+
+    Cells that the new archive already has are replaced, so a rerun changes nothing.
+    """
+    rows = read_bare_archive(spark, old_root).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.partitionBy("ccd", "bucket").parquet(new_root)
 
 
 def cell_file_report(archive: DataFrame, max_files: int = 2) -> DataFrame:

@@ -27,10 +27,9 @@ from starshelf.operators.elements import classify, parse_valid
 from starshelf.operators.planning import chunk_buckets
 from starshelf.params import LoadParams
 from starshelf.plans.load import reject_rows, write_cells
-from starshelf.plans.storage import path_exists, remove_own_folder, replace_partitions
+from starshelf.plans.storage import path_exists, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, REJECTS_SCHEMA
 from starshelf.sources.snapshot import read_archive
-from starshelf.workspace import new_run_dir
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -49,6 +48,7 @@ class LoadState:
 
     def __init__(self, state_path: str) -> None:
         root = state_path.rstrip("/")
+        self.path = root
         self.plan = root + "/plan"
         self.before = root + "/before"
         self.staged = root + "/staged"
@@ -120,7 +120,7 @@ def prepare_load(
             "key", "ccd", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("line")
         )
         rejects = reject_rows(classified, bad).select([F.col(f.name).cast(f.dataType) for f in REJECTS_SCHEMA.fields])
-        rejects.write.mode("overwrite").parquet(rejects_path)
+        rejects.write.mode("append").parquet(rejects_path)
         _log_step(spark, state, "rejects")
 
 
@@ -159,12 +159,34 @@ def _dirty_cells(spark: SparkSession, archive_path: str, state: LoadState, pendi
     return [(r["ccd"], r["bucket"]) for r in strays.select("ccd", "bucket").distinct().collect()]
 
 
+def _repairs(spark: SparkSession, state: LoadState, step: str) -> int:
+    return read_progress(spark, state).where(F.col("step") == step).count()
+
+
+def _repair_path(spark: SparkSession, state: LoadState) -> str:
+    return f"{state.path}/repair-{_repairs(spark, state, 'repair-done')}"
+
+
+def _finish_repair(spark: SparkSession, archive_path: str, state: LoadState) -> None:
+    """Swap in repaired cells that are complete but not logged as published.
+
+    The copy stays with the load's state, so a stop during or right after the swap is followed by the same swap.
+    """
+    if _repairs(spark, state, "repair-ready") == _repairs(spark, state, "repair-done"):
+        return
+    repair = _repair_path(spark, state)
+    replace_partitions(read_archive(spark, repair + "/cells"), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
+    log_progress(spark.read.parquet(repair + "/chunks"), state)
+    _log_step(spark, state, "repair-done")
+
+
 def resume_load(
     spark: SparkSession, lists: DataFrame, archive_path: str, state_path: str, params: LoadParams, *, rejects_path: str
 ) -> None:
     """Finish (or run from the start) a resumable quarantine load. Safe to call any number of times."""
     prepare_load(spark, lists, archive_path, state_path, params, rejects_path=rejects_path)
     state = LoadState(state_path)
+    _finish_repair(spark, archive_path, state)
     pending = pending_cells(spark, state)
     pending_rows = pending.collect()
     if not pending_rows:
@@ -182,16 +204,12 @@ def resume_load(
             .select(*ARCHIVE_NAMES)
         )
         staged = spark.read.parquet(state.staged).join(dirty_df, ["ccd", "bucket"], "left_semi")
-        repair = new_run_dir(spark, "resume-repair")
-        try:
-            kept.unionByName(staged.select(*ARCHIVE_NAMES)).write.partitionBy("ccd", "bucket").parquet(repair)
-            replace_partitions(read_archive(spark, repair), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
-        finally:
-            remove_own_folder(spark, repair)
-        log_progress(
-            staged.groupBy("ccd", "bucket", "chunk").agg(F.count("*").alias("n_rows")).withColumn("step", F.lit("cell")),
-            state,
-        )
+        repair = _repair_path(spark, state)
+        kept.unionByName(staged.select(*ARCHIVE_NAMES)).write.mode("overwrite").partitionBy("ccd", "bucket").parquet(repair + "/cells")
+        chunks = staged.groupBy("ccd", "bucket", "chunk").agg(F.count("*").alias("n_rows")).withColumn("step", F.lit("cell"))
+        chunks.write.mode("overwrite").parquet(repair + "/chunks")
+        _log_step(spark, state, "repair-ready")
+        _finish_repair(spark, archive_path, state)
     clean = pending.join(spark.createDataFrame(dirty, "ccd int, bucket int"), ["ccd", "bucket"], "left_anti")
     if clean.limit(1).count():
         publish_cells(spark, archive_path, state_path, params, clean)

@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_of(spark: SparkSession, path: str) -> str:
+    """The path without file system and host, as absolute as its file system makes it."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this library created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)
@@ -26,7 +32,24 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def replace_partitions(staged: DataFrame, path: str, partition_cols: Sequence[str], columns: Sequence[str] | None = None) -> None:
+def _empty_partitions(staged: DataFrame, path: str, touched: DataFrame, partition_cols: Sequence[str], columns: Sequence[str]) -> None:
+    """Leave the touched partitions that have no staged rows without rows in ``path`` either."""
+    spark = staged.sparkSession
+    filled = staged.select(*partition_cols).distinct()
+    nothing = staged.select(*(c for c in columns if c not in partition_cols)).limit(0)
+    for row in touched.select(*partition_cols).distinct().join(filled, list(partition_cols), "left_anti").collect():
+        folder = "/".join([path.rstrip("/"), *(f"{c}={row[c]}" for c in partition_cols)])
+        if path_exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+
+def replace_partitions(
+    staged: DataFrame,
+    path: str,
+    partition_cols: Sequence[str],
+    columns: Sequence[str] | None = None,
+    touched: DataFrame | None = None,
+) -> None:
     """Overwrite the partitions of ``path`` that a staged copy holds, file for file.
 
     ``staged`` must be a plain read of a staged Parquet folder; ``columns`` picks and orders its
@@ -34,7 +57,9 @@ def replace_partitions(staged: DataFrame, path: str, partition_cols: Sequence[st
     file is copied by one task and a partition never ends with more data files than its staged
     copy had, however Spark splits large files when reading them. Partitions absent from the
     staged copy are left as they are, and each is swapped only after its new files are complete
-    (dynamic partition overwrite).
+    (dynamic partition overwrite). ``touched`` names all partitions whose rows the staged copy
+    replaces; those for which it has no rows end up empty. It is bounded by the partitions of one
+    change, and must not depend on the files that are replaced.
     """
     with_source = staged.withColumn("_source_file", F.col("_metadata.file_path"))
     keep = list(columns) if columns is not None else list(staged.columns)
@@ -47,3 +72,5 @@ def replace_partitions(staged: DataFrame, path: str, partition_cols: Sequence[st
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+    if touched is not None:
+        _empty_partitions(staged, path, touched, partition_cols, keep)
