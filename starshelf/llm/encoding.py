@@ -30,10 +30,22 @@ def read_tokenizer(path: str) -> str:
 
 
 def cut(text: str) -> list[str]:
-    """Cut ``text`` at every blank that starts a new token, and drop these blanks."""
-    if "  " in text or " \n" in text or "\n " in text or text[:1].isspace() or text[-1:].isspace() or RARE_SPACE.search(text):
+    """Cut ``text`` at blanks that start a new token, dropping them, and before line ends that stand alone."""
+    if "  " in text or " \n" in text or "\n " in text or "\n\n" in text or text[:1].isspace() or text[-1:].isspace() or RARE_SPACE.search(text):
         return CUT.split(text)
-    return text.split(" ")
+    return text.replace("\n", " \n").split(" ")
+
+
+class Spelling(dict):
+    """How the vocabulary writes a letter, by code point; looked up in the tokenizer once per letter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(letter)))
+        return self[letter]
 
 
 class WordCache:
@@ -47,7 +59,8 @@ class WordCache:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
-        self.plain_prefix = self._plain_prefix()
+        self.plain_prefix, self.line_end = self._plain_prefix(), self._ids(["\n"])[0]
+        self.spelling = Spelling(self.tokenizer)
 
     def _normal(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
@@ -56,9 +69,11 @@ class WordCache:
         """What the vocabulary writes for the blank before a word of ASCII letters; None if it alters letters."""
         if not self.tokenizer.pre_tokenizer:
             return None
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(" Word"))
-        whole = parts[0][0] if len(parts) == 1 else ""
-        return whole[:-4] if whole[-4:] == self._normal("Word") else None
+        split, word = self.tokenizer.pre_tokenizer.pre_tokenize_str, self._normal("Word")
+        led, alone = split(self._normal(" Word")), split(word)
+        if len(led) == 1 and led[0][0].endswith(word) and [part for part, _ in alone] == [word]:
+            return led[0][0].removesuffix(word)
+        return None
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         found = []
@@ -67,17 +82,25 @@ class WordCache:
             found += [array("I", e.ids).tobytes() for e in batch]
         return found
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode words with the blank before them, or with the line end that they start with."""
         fresh = [w for w in words if w not in self.known]
         if self.plain_prefix is not None:
-            # Words of ASCII letters are one piece each, so the vocabulary's merges can be applied to them directly.
-            plain = [w for w in fresh if w.isascii() and w.isalpha()]
-            fresh = [w for w in fresh if not (w.isascii() and w.isalpha())]
-            merge, prefix = self.tokenizer.model.tokenize, self.plain_prefix
-            for word, normal in zip(plain, self._normal(" ".join(plain)).split(" ")):
-                self.known[word] = array("I", [t.id for t in merge(prefix + normal)]).tobytes()
+            # A word of letters is one piece, so the vocabulary's merges can be applied to it directly.
+            merge, spelling = self.tokenizer.model.tokenize, self.spelling
+            plain = [w for w in fresh if w.isalpha() or w[0] == "\n" and w[1:].isalpha()]
+            fresh = [w for w in fresh if not (w.isalpha() or w[0] == "\n" and w[1:].isalpha())]
+            for word, normal in zip(plain, self._normal(" ".join(w.lstrip("\n") for w in plain)).split(" ")):
+                if not normal.isalpha():
+                    fresh.append(word)
+                    continue
+                spelled = normal if normal.isascii() else normal.translate(spelling)
+                if word[0] == "\n":
+                    self.known[word] = self.line_end + array("I", [t.id for t in merge(spelled)]).tobytes()
+                else:
+                    self.known[word] = array("I", [t.id for t in merge(self.plain_prefix + spelled)]).tobytes()
         if fresh:
-            self.known.update(zip(fresh, self._ids([f" {w}" for w in fresh])))
+            self.known.update(zip(fresh, self._ids([w if w[0] == "\n" else f" {w}" for w in fresh])))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; nothing for null and empty ones."""
@@ -95,6 +118,8 @@ class WordCache:
         """Unknown words of many texts are encoded together, as each call of the tokenizer has a price."""
         firsts = self._ids([words[0] for words in group])
         found = [list(map(self.known.get, words)) for words in group]
+        for first, ids in zip(firsts, found):
+            ids[0] = first
         fresh = {w for words, ids in zip(group, found) for w, i in zip(words, ids) if i is None}
         stems = {w: w.rstrip(MARKS) for w in fresh}
         marked = [(w, s, w[len(s) :]) for w, s in stems.items() if len(s) < len(w) and s[-1:].isalpha()]
@@ -104,8 +129,7 @@ class WordCache:
         self.known.update((w, self.known[s] + ends[m]) for w, s, m in marked)
         self._learn(fresh)
         out = []
-        for first, words, ids in zip(firsts, group, found):
-            ids[0] = first
+        for words, ids in zip(group, found):
             out.append(b"".join([self.known[w] if i is None else i for w, i in zip(words, ids)]))
         for word in fresh.union(stems.values()):
             if len(word) > CACHED_LENGTH:
