@@ -31,24 +31,23 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(texts: DataFrame, documents: int) -> DataFrame:
-    """``term`` and ``subsets`` (one bit per subset) of all terms within the band, counted over all documents."""
+    """``term`` and ``code`` (which ends with one bit per subset) of all terms within the band, counted over all documents."""
     counts = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     band = counts.where(F.col("n").between(documents * RAREST, documents * MOST_COMMON) & (F.col("term") != F.xxhash64(F.lit(""))))
-    bits = [
-        F.when(F.pmod(F.xxhash64("term", F.lit(k)), F.lit(SUBSET_RATES[k // 8])) == 0, F.lit(1 << k)).otherwise(0).cast("long")
-        for k in range(SUBSETS)
-    ]
-    mask = bits[0]
-    for bit in bits[1:]:
-        mask = mask.bitwiseOR(bit)
-    return staged(band.select("term", mask.alias("subsets")).where("subsets <> 0"), "lexicon")
+    mask = F.lit(0).cast("long")
+    for k in range(SUBSETS):
+        chosen = F.pmod(F.xxhash64("term", F.lit(k)), F.lit(SUBSET_RATES[k // 8])) == 0
+        mask = mask.bitwiseOR(F.when(chosen, F.lit(1 << k).cast("long")).otherwise(0))
+    # One number stands for a term from here on: a short code above its subsets' bits.
+    code = F.shiftleft(F.hash("term").cast("long"), SUBSETS).bitwiseOR(mask)
+    return staged(band.where(mask != 0).select("term", code.alias("code")), "lexicon")
 
 
 def _parts(found: Column, text_digest: Column) -> Column:
-    """The fingerprint of sorted ``(term, subsets)``; a text without lexicon terms is named by its own digest."""
+    """The fingerprint of sorted term codes; a text without lexicon terms is named by its own digest."""
 
     def part(k: Column) -> Column:
-        held = F.transform(F.filter(found, lambda t: F.getbit(t["subsets"], k) == 1), lambda t: t["term"])
+        held = F.filter(found, lambda code: F.getbit(code, k) == 1)
         digest = F.lpad(F.hex(F.xxhash64(held).bitwiseAND((1 << 4 * PART_DIGITS) - 1)), PART_DIGITS, "0")
         return F.when(F.size(held) == 0, NO_TERMS).otherwise(F.lower(digest))
 
@@ -60,11 +59,11 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``id`` and ``fingerprint`` of texts given as ``id``, ``digest`` (MD5 of the text) and ``terms``."""
     # The empty term keeps texts without lexicon terms in the result.
     marker = F.xxhash64(F.lit(""))
-    marked = lexicon.unionByName(lexicon.sparkSession.range(1).select(marker.alias("term"), F.lit(0).cast("long").alias("subsets")))
+    marked = lexicon.unionByName(lexicon.sparkSession.range(1).select(marker.alias("term"), F.lit(0).cast("long").alias("code")))
     exploded = texts.select("id", "digest", F.explode(F.array_union("terms", F.array(marker))).alias("term"))
     held = exploded.join(bounded_broadcast(marked, lexicon.count() + 1), "term").groupBy("id", "digest")
-    found = held.agg(F.collect_list(F.struct("term", "subsets")).alias("found")).select(
-        "id", "digest", F.explode(F.array(F.array_sort(F.filter("found", lambda t: t["subsets"] != 0)))).alias("found")
+    found = held.agg(F.collect_list("code").alias("found")).select(
+        "id", "digest", F.explode(F.array(F.array_sort(F.filter("found", lambda code: code != 0)))).alias("found")
     )
     return found.select("id", _parts(F.col("found"), F.col("digest")).alias("fingerprint"))
 
@@ -92,7 +91,8 @@ def with_next(docs: DataFrame, lowest: int, highest: int, documents: int) -> Dat
     ranged = docs.withColumn("range", F.floor((F.col("doc_id") - lowest) / width))
     tops = ranged.groupBy("range").agg(F.max("doc_id").alias("top"))
     below = F.lag("top", 1, highest).over(Window.orderBy("range"))
-    copies = docs.join(tops.select(F.col("range"), below.alias("doc_id")), "doc_id").select(*docs.columns, "range")
+    followers = bounded_broadcast(tops.select("range", below.alias("doc_id")), 2 * documents // NEIGHBOURS + 2)
+    copies = docs.join(followers, "doc_id").select(*docs.columns, "range")
     rows = ranged.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)))
     order = Window.partitionBy("range").orderBy("copy", F.desc("doc_id"))
     followed = rows.withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order))
