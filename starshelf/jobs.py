@@ -259,7 +259,7 @@ def append_parquet(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "append") + "/records"
     rows = load.valid_list_rows(lists_of(spark, folder), STANDARD).select(*RECORD_NAMES)
     for _ in range(2):
-        writes.append_parquet(rows, path, STANDARD.write_slices)
+        writes.append_parquet(rows, path)
     return writes.rows_per_star(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 

@@ -71,11 +71,12 @@ def write_cells(rows: DataFrame, cell_keys: DataFrame, path: str, params: LoadPa
     """Write archive rows (archive columns plus ``key`` and ``pos``) under the file bound.
 
     ``replace_cells`` replaces exactly the cells that receive rows (dynamic partition overwrite)
-    instead of appending; other cells are left as they are.
+    instead of appending; other cells are left as they are. Files are sorted by star, so that a
+    lookup of one star skips most of their row groups.
     """
     placed = rows.join(bounded_broadcast(cell_keys.select("ccd", "bucket", "n_keys"), params.grid_cells), ["ccd", "bucket"])
     out = placed.withColumn("slot", slot_column(params)).repartition("ccd", "bucket", "slot").select(*ARCHIVE_NAMES)
-    writer = out.write.partitionBy("ccd", "bucket")
+    writer = out.sortWithinPartitions("ccd", "bucket", "star_id").write.partitionBy("ccd", "bucket")
     if replace_cells:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -83,8 +84,22 @@ def write_cells(rows: DataFrame, cell_keys: DataFrame, path: str, params: LoadPa
     writer.parquet(path)
 
 
+def append_sized(rows: DataFrame, path: str) -> None:
+    """Append archive rows with as many writer tasks per cell as its bytes ask for.
+
+    The rebalance hint lets adaptive execution split large cells and join small ones.
+    """
+    sized = rows.select(*ARCHIVE_NAMES).hint("rebalance", "ccd", "bucket").sortWithinPartitions("ccd", "bucket", "star_id")
+    sized.write.mode("append").partitionBy("ccd", "bucket").parquet(path)
+
+
+def bad_key_elements(selected: DataFrame) -> DataFrame:
+    """Every element of the lists under bad keys; an empty list leaves one row without a position."""
+    return selected.where(F.col("key_reason").isNotNull()).select("key", "ccd", F.posexplode_outer("lines").alias("pos", "line"))
+
+
 def reject_rows(classified: DataFrame, bad_key_rows: DataFrame) -> DataFrame:
-    """Rejects: one row per bad key (reason ``bad_key``) plus every invalid element of a good key."""
+    """Rejects: every record under a bad key (reason ``bad_key``) and every invalid record of a good key."""
     invalid = classified.where(~is_valid()).select(
         "key", F.col("pos").cast("int"), "bad_field", "reason", "line", "ccd", "bucket"
     )
@@ -156,10 +171,7 @@ def load_lists(
         cell_keys = good.groupBy("ccd", "bucket").agg(F.count("*").alias("n_keys"))
     classified = classify(good.select("key", "ccd", "bucket", F.posexplode("lines").alias("pos", "line")))
     if on_error == "quarantine":
-        bad = selected.where(F.col("key_reason").isNotNull()).select(
-            "key", "ccd", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("line")
-        )
-        write_rejects(reject_rows(classified, bad), rejects_path)
+        write_rejects(reject_rows(classified, bad_key_elements(selected)), rejects_path)
     write_cells(parse_valid(classified, "key", "pos"), cell_keys, archive_path, params, replace_cells)
 
 
@@ -193,40 +205,37 @@ def load_feed(
     """Load the current record of every position of the push feed (quarantine mode).
 
     With ``since``, only rows pushed strictly after it count. With ``high_water_path``, the largest
-    push time loaded is stored there for the next incremental run.
+    push time loaded is added there for the next incremental run; earlier marks stay, so a stop
+    during that write loses none.
 
-    The current positions are resolved once (a shuffle on ``(key, pos)``, so a hot key spreads over
-    all tasks) and staged as a table in the shared work folder; rejects, cell counts and the archive
-    write all read that table.
+    The current positions, of bad keys too, are resolved once (a shuffle on ``(key, pos)``, so a hot
+    key spreads over all tasks) and staged as a table in the shared work folder; rejects and the
+    archive write both read that table.
     """
     params.validate()
     rows = feed.select("key", "pos", "line", "pushed_at")
     if since is not None:
         rows = rows.where(F.col("pushed_at") > F.lit(since))
     selected = selected_keys(rows, params)
-    good = selected.where(F.col("key_reason").isNull()).select("key", "pos", "line", "pushed_at", "ccd", "bucket")
     stage = new_run_dir(spark, "feed-positions")
-    current_positions(good).write.parquet(stage)
+    current_positions(selected.select("key", "pos", "line", "pushed_at", "ccd", "bucket", "key_reason")).write.parquet(stage)
     try:
         current = spark.read.parquet(stage)
-        classified = classify(current)
-        bad = selected.where(F.col("key_reason").isNotNull()).select("key", "ccd", "pos", "line")
-        write_rejects(reject_rows(classified, bad), rejects_path)
-        cell_keys = current.groupBy("ccd", "bucket").agg(F.count_distinct("key").alias("n_keys"))
-        write_cells(parse_valid(classified, "key", "pos"), cell_keys, archive_path, params)
+        classified = classify(current.where("key_reason IS NULL"))
+        write_rejects(reject_rows(classified, current.where("key_reason IS NOT NULL")), rejects_path)
+        append_sized(parse_valid(classified), archive_path)
         if high_water_path is not None:
             mark = parse_valid(classified, "pushed_at").agg(F.max("pushed_at").alias("high_water"))
-            mark.write.mode("overwrite").parquet(high_water_path)
+            mark.write.mode("append").parquet(high_water_path)
     finally:
         remove_own_folder(spark, stage)
 
 
 def read_high_water(spark: SparkSession, high_water_path: str) -> dt.datetime | None:
-    """The push time stored by the previous incremental run, if any."""
+    """The latest push time that incremental runs have stored, if any."""
     if not path_exists(spark, high_water_path):
         return None
-    row = spark.read.parquet(high_water_path).first()
-    return None if row is None else row["high_water"]
+    return spark.read.schema("high_water timestamp").parquet(high_water_path).agg(F.max("high_water")).first()[0]
 
 
 def load_feed_since(
@@ -245,15 +254,8 @@ def load_feed_since(
     """
     mark_path = state_path.rstrip("/") + "/high_water"
     start = since if since is not None else read_high_water(spark, mark_path)
-    new_mark_path = new_run_dir(spark, "high-water")
-    load_feed(spark, feed, archive_path, params, rejects_path=rejects_path, since=start, high_water_path=new_mark_path)
-    new_mark = read_high_water(spark, new_mark_path)
-    remove_own_folder(spark, new_mark_path)
-    if new_mark is None:
-        new_mark = start
-    if new_mark is not None:
-        spark.createDataFrame([(new_mark,)], "high_water timestamp").write.mode("overwrite").parquet(mark_path)
-    return new_mark
+    load_feed(spark, feed, archive_path, params, rejects_path=rejects_path, since=start, high_water_path=mark_path)
+    return read_high_water(spark, mark_path) or start
 
 
 def upsert_lists(
@@ -271,10 +273,7 @@ def upsert_lists(
     selected = selected_keys(lists.select("key", "lines"), params)
     good = selected.where(F.col("key_reason").isNull())
     classified = classify(good.select("key", "ccd", "bucket", F.posexplode("lines").alias("pos", "line")))
-    bad = selected.where(F.col("key_reason").isNotNull()).select(
-        "key", "ccd", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("line")
-    )
-    write_rejects(reject_rows(classified, bad), rejects_path)
+    write_rejects(reject_rows(classified, bad_key_elements(selected)), rejects_path)
 
     new = parse_valid(classified, "key", "pos")
     winners = (
@@ -283,10 +282,12 @@ def upsert_lists(
         .select("star_id", "imageid", "w.*")
         .select(*ARCHIVE_NAMES)
     )
+    winners = winners.withColumn("spread", F.xxhash64("star_id", "imageid"))
     stage = new_run_dir(spark, "upsert")
     winners.write.parquet(stage + "/winners")
     winners = spark.read.parquet(stage + "/winners")
-    old = read_archive(spark, archive_path) if path_exists(spark, archive_path) else None
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("spread")
+    old = read_archive(spark, archive_path).select("*", place) if path_exists(spark, archive_path) else None
     merge_keys = winners.select("star_id", "imageid").distinct()
     touched = None
     if old is None:
@@ -299,12 +300,12 @@ def upsert_lists(
         kept = old.join(bounded_broadcast(touched, params.grid_cells), ["ccd", "bucket"], "left_semi").join(
             merge_keys, ["star_id", "imageid"], "left_anti"
         )
-        content = kept.select(*ARCHIVE_NAMES).unionByName(winners)
-    # A rewritten cell keeps a load's file bound. Rows alternate between its slots in scan
-    # order, which spreads even many identical old rows and repeats on a retried task.
+        content = kept.select(*ARCHIVE_NAMES, "spread").unionByName(winners)
+    # A rewritten cell keeps a load's file bound. Old rows take their slots by their place in the
+    # old files, which spreads even many identical rows and is the same when a task is retried.
     cell_keys = good.groupBy("ccd", "bucket").agg(F.count("*").alias("n_keys"))
     placed = content.join(bounded_broadcast(cell_keys, params.grid_cells), ["ccd", "bucket"], "left")
-    slot = slot_column(params, F.monotonically_increasing_id())
+    slot = slot_column(params, F.col("spread"))
     placed.withColumn("slot", slot).repartition("ccd", "bucket", "slot").select(*ARCHIVE_NAMES).write.partitionBy(
         "ccd", "bucket"
     ).parquet(stage + "/cells")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.operators.common import bounded_broadcast
 from starshelf.plans.storage import path_of, remove_own_folder, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, RECORD_NAMES, RECORD_SCHEMA
 from starshelf.sources.snapshot import read_archive
@@ -25,27 +26,44 @@ def _rewrite(spark: SparkSession, content: DataFrame, archive_path: str, name: s
     remove_own_folder(spark, stage)
 
 
+def _rows_of_cells(archive: DataFrame, cells: DataFrame) -> DataFrame | None:
+    """The rows of the given cells, a row each; None without cells. There are at most as many as cell folders."""
+    found = [(r["ccd"], r["bucket"]) for r in cells.select("ccd", "bucket").distinct().collect()]
+    if not found:
+        return None
+    chosen = archive.sparkSession.createDataFrame(found, "ccd int, bucket int")
+    return archive.join(bounded_broadcast(chosen, len(found)), ["ccd", "bucket"], "left_semi")
+
+
 def dedupe_archive(spark: SparkSession, archive_path: str) -> None:
     """Keep one row of each group of rows equal in all 27 columns (NaN equals NaN).
 
+    Only cells in which two rows have the same hash are rewritten, so a second run writes nothing.
     ``dropDuplicates`` de-duplicates map-side before its shuffle, so a large group of copies
-    collapses in the tasks that read it.
+    collapses in the tasks that read it. Adaptive execution sizes the files of each cell.
     """
-    _rewrite(spark, read_archive(spark, archive_path).dropDuplicates(ARCHIVE_NAMES), archive_path, "dedupe")
+    archive = read_archive(spark, archive_path)
+    hashes = archive.select("ccd", "bucket", F.xxhash64(*ARCHIVE_NAMES).alias("row_hash"))
+    repeats = hashes.groupBy("ccd", "bucket", "row_hash").count().where("count > 1")
+    rows = _rows_of_cells(archive, repeats)
+    if rows is not None:
+        content = rows.dropDuplicates(ARCHIVE_NAMES).hint("rebalance", "ccd", "bucket")
+        _rewrite(spark, content.sortWithinPartitions("ccd", "bucket", "star_id"), archive_path, "dedupe")
 
 
 def compact_cells(spark: SparkSession, archive_path: str, max_files: int = 2) -> None:
-    """Rewrite every cell as at most ``max_files`` data files, rows unchanged.
+    """Rewrite every cell of more than ``max_files`` data files as at most so many, rows unchanged.
 
-    Rows alternate between a cell's ``max_files`` slots in scan order, which is balanced even for
-    many identical rows and deterministic when a task is retried over the same input split.
+    Rows take their slots by their place in the old files, which is balanced even for many
+    identical rows and the same when a task is retried. A second run writes nothing.
     """
-    if max_files < 1:
-        raise ValueError("max_files must be at least 1")
     archive = read_archive(spark, archive_path)
-    slot = F.pmod(F.monotonically_increasing_id(), F.lit(max_files))
-    content = archive.withColumn("slot", slot).repartition("ccd", "bucket", "slot").drop("slot")
-    _rewrite(spark, content, archive_path, "compact")
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = archive.select("*", F.pmod(place, F.lit(max_files)).alias("slot"))
+    rows = _rows_of_cells(placed, cell_file_report(archive, max_files).where("needs_compaction"))
+    if rows is not None:
+        content = rows.repartition("ccd", "bucket", "slot").drop("slot")
+        _rewrite(spark, content.sortWithinPartitions("ccd", "bucket", "star_id"), archive_path, "compact")
 
 
 def read_bare_archive(spark: SparkSession, root: str) -> DataFrame:

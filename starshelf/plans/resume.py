@@ -26,9 +26,9 @@ from starshelf.operators.common import bounded_broadcast
 from starshelf.operators.elements import classify, parse_valid
 from starshelf.operators.planning import chunk_buckets
 from starshelf.params import LoadParams
-from starshelf.plans.load import reject_rows, write_cells
+from starshelf.plans.load import bad_key_elements, reject_rows, write_cells, write_rejects
 from starshelf.plans.storage import path_exists, replace_partitions
-from starshelf.schema import ARCHIVE_NAMES, REJECTS_SCHEMA
+from starshelf.schema import ARCHIVE_NAMES
 from starshelf.sources.snapshot import read_archive
 
 PROGRESS_SCHEMA = T.StructType(
@@ -116,11 +116,7 @@ def prepare_load(
         rows.write.mode("overwrite").partitionBy("ccd", "bucket").parquet(state.staged)
         _log_step(spark, state, "staged")
     if "rejects" not in done:
-        bad = selected.where(F.col("key_reason").isNotNull()).select(
-            "key", "ccd", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("line")
-        )
-        rejects = reject_rows(classified, bad).select([F.col(f.name).cast(f.dataType) for f in REJECTS_SCHEMA.fields])
-        rejects.write.mode("append").parquet(rejects_path)
+        write_rejects(reject_rows(classified, bad_key_elements(selected)), rejects_path)
         _log_step(spark, state, "rejects")
 
 

@@ -16,15 +16,12 @@ from starshelf.operators.common import bounded_broadcast
 from starshelf.params import LoadParams
 
 
-def append_parquet(rows: DataFrame, path: str, write_slices: int) -> None:
-    """Append ``rows`` to the Parquet directory ``path`` as at most ``write_slices`` data files.
+def append_parquet(rows: DataFrame, path: str) -> None:
+    """Append ``rows`` to the Parquet directory ``path``.
 
-    ``repartition`` rather than ``coalesce``: the parse upstream keeps its full parallelism and
-    only the final write runs in ``write_slices`` tasks.
+    Every task writes what it parsed, without a shuffle, so writers grow with the input.
     """
-    if write_slices < 1:
-        raise ValueError("write_slices must be at least 1")
-    rows.repartition(write_slices).write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path)
 
 
 def rows_per_star(appended: DataFrame) -> DataFrame:
