@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import archive as archive_ops
 from starshelf.operators import feed as feed_ops
-from starshelf.operators import inspection, planning, steps
+from starshelf.operators import inspection, periods, planning, sky, steps
 from starshelf.params import LoadParams
-from starshelf.plans import audit, load, maintenance, writes
+from starshelf.plans import audit, load, maintenance, merge, writes
 from starshelf.plans.storage import path_exists
-from starshelf.schema import ARCHIVE_SCHEMA, RECORD_NAMES, RECORD_SCHEMA
+from starshelf.schema import ARCHIVE_NAMES, ARCHIVE_SCHEMA, RECORD_NAMES, RECORD_SCHEMA
 from starshelf.sources.kvstore import snapshot_view
 from starshelf.sources.snapshot import read_archive, read_feed, read_lists
-from starshelf.streaming import feed_stream
+from starshelf.streaming import alerts, feed_stream
 from starshelf.workspace import new_run_dir
 
 STANDARD = LoadParams(prefix="ref", num_ccds=4, num_buckets=6, chunk_keys=100, write_slices=2, flush_length=3)
@@ -96,9 +96,17 @@ def new_stars(spark: SparkSession, folder: str) -> DataFrame:
     return archive_ops.new_stars(lists_of(spark, folder), measurements_of(spark, folder), STANDARD)
 
 
+def find_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.find_periods(measurements_of(spark, folder))
+
+
 # Reports over the push feed.
 
 
+def crossmatch_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return sky.crossmatch(sky.feed_directions(feed_of(spark, folder)), sky.known_stars(measurements_of(spark, folder)))
+
+
 def feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.feed_conflicts(feed_of(spark, folder))
 
@@ -338,6 +346,21 @@ def ingest_bare(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, archive)
 
 
+def consolidate_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the archive, the snapshot, the older store and the feed together in a new archive."""
+    archive, rejects = _run_paths(spark, "consolidate-archive")
+    stores = lists_of(spark, folder), bare_of(spark, folder), feed_of(spark, folder)
+    merge.consolidate_archive(spark, measurements_of(spark, folder), *stores, archive, STANDARD, rejects_path=rejects)
+    return read_archive(spark, archive)
+
+
+def repair_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the snapshot, then repair what the load rejected; returns the rows the repair added."""
+    archive, rejects = _run_paths(spark, "repair-rejects")
+    load.load_lists(lists_of(spark, folder), archive, STANDARD, on_error="quarantine", rejects_path=rejects)
+    return merge.repair_rejects(spark, archive, rejects).select(*ARCHIVE_NAMES)
+
+
 # Audits of a quarantine load into an empty archive.
 
 
@@ -372,6 +395,15 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive_or_empty(spark, run + "/archive")
 
 
+def flare_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the alert stream over the feed files present now and return its alerts."""
+    run = new_run_dir(spark, "flare-alerts")
+    stream = feed_stream.feed_stream(spark, folder, "star_lines.parquet")
+    query = alerts.stream_alerts(spark, stream, measurements_of(spark, folder), run + "/alerts", run + "/state", run + "/checkpoint")
+    query.awaitTermination()
+    return alerts.read_alerts(spark, run + "/alerts")
+
+
 def stream_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the windowed count stream over the feed files present now and return the counts."""
     run = new_run_dir(spark, "stream-counts")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.functions.keys import INT_TOKEN_RE
 from starshelf.operators.common import bounded_broadcast
 from starshelf.plans.storage import path_of, remove_own_folder, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, RECORD_NAMES, RECORD_SCHEMA
@@ -18,10 +19,10 @@ from starshelf.sources.snapshot import read_archive
 from starshelf.workspace import new_run_dir
 
 
-def _rewrite(spark: SparkSession, content: DataFrame, archive_path: str, name: str) -> None:
+def _rewrite(spark: SparkSession, content: DataFrame, archive_path: str, name: str, touched: DataFrame | None = None) -> None:
     stage = new_run_dir(spark, name)
     content.select(*ARCHIVE_NAMES).write.partitionBy("ccd", "bucket").parquet(stage)
-    replace_partitions(read_archive(spark, stage), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES)
+    replace_partitions(read_archive(spark, stage), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES, touched)
     # After a failed swap the staged copy may be the only whole one, so it goes only now.
     remove_own_folder(spark, stage)
 
@@ -66,6 +67,25 @@ def compact_cells(spark: SparkSession, archive_path: str, max_files: int = 2) ->
         _rewrite(spark, content.sortWithinPartitions("ccd", "bucket", "star_id"), archive_path, "compact")
 
 
+def rebucket_archive(spark: SparkSession, archive_path: str, old_buckets: int, new_buckets: int) -> None:
+    """Spread an archive over ``new_buckets`` per camera, a multiple of the ``old_buckets`` it has.
+
+    A row moves to its star number's new bucket if that number explains the old one. Otherwise
+    another key placed the row, and it stays. The new content is complete before any cell is replaced.
+    """
+    if new_buckets % old_buckets:
+        raise ValueError("new_buckets must be a multiple of old_buckets")
+    archive = read_archive(spark, archive_path)
+    token = F.get(F.split("star_id", "_"), F.lit(2))
+    star = F.when(token.rlike(INT_TOKEN_RE), token.try_cast("int"))
+    explained = (star >= 0) & (star % old_buckets == F.col("bucket"))
+    moved = archive.withColumn("bucket", F.when(explained, star % new_buckets).otherwise(F.col("bucket")).cast("int"))
+    cells = [(r["ccd"], r["bucket"]) for r in archive.select("ccd", "bucket").distinct().collect()]
+    touched = spark.createDataFrame(cells, "ccd int, bucket int")
+    content = moved.hint("rebalance", "ccd", "bucket").sortWithinPartitions("ccd", "bucket", "star_id")
+    _rewrite(spark, content, archive_path, "rebucket", touched)
+
+
 def read_bare_archive(spark: SparkSession, root: str) -> DataFrame:
     """Read an archive stored as ``{root}/{ccd}/{bucket}/*.parquet`` with bare number folders.
 

@@ -10,7 +10,7 @@ on the starting state a caller brings.
 from __future__ import annotations
 
 from starshelf.operators import archive, feed, inspection, planning, steps
-from starshelf.plans import audit, load, writes
+from starshelf.plans import audit, load, merge, writes
 from starshelf.streaming import feed_stream
 
 REFERENCE_SQL: dict[str, str] = {
@@ -51,6 +51,8 @@ REFERENCE_SQL: dict[str, str] = {
     "ingest_feed": load.INGEST_FEED_SQL,
     "ingest_feed_since": load.INGEST_FEED_SINCE_SQL,
     "ingest_bare": load.INGEST_BARE_SQL,
+    "consolidate_archive": merge.CONSOLIDATE_ARCHIVE_SQL,
+    "repair_rejects": merge.REPAIR_REJECTS_SQL,
     "cell_audit": audit.CELL_AUDIT_SQL,
     "load_completion": audit.LOAD_COMPLETION_SQL,
     "ccd_completion": audit.CCD_COMPLETION_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starshelf.params import LoadParams
-from starshelf.plans import load, maintenance, resume
+from starshelf.plans import load, maintenance, merge, resume
 from starshelf.plans.storage import path_exists
 from starshelf.sources.snapshot import read_archive
 
@@ -95,3 +95,25 @@ def test_second_rewrite_touches_no_file(spark, workdir, rewrite):
     assert read_archive(spark, path).count() == (2 if rewrite is maintenance.dedupe_archive else 6)
     rewrite(spark, path)
     assert files() == after
+
+
+def test_repaired_records_leave_the_rejects(spark, workdir):
+    """The damaged records are made up for the test."""
+    broken = "\t" + record("ref_1_6", 9).replace(" ", "  ", 1) + "\r\n"
+    lists = spark.createDataFrame([*LISTS[1:], ("ref_1_6", [*LISTS[0][1], broken, broken])], "key string, lines array<string>")
+    load.load_lists(lists, workdir + "/a", PARAMS, on_error="quarantine", rejects_path=workdir + "/r")
+    for added in (2, 0):
+        assert merge.repair_rejects(spark, workdir + "/a", workdir + "/r").count() == added
+        assert rejects(spark, workdir + "/r") == sorted(REJECTED, key=str)
+        assert sorted(r.imageid for r in read_archive(spark, workdir + "/a").collect()) == [5, 9, 9]
+
+
+def test_consolidating_again_changes_nothing(spark, workdir):
+    lists = spark.createDataFrame(LISTS, "key string, lines array<string>")
+    load.load_lists(lists, workdir + "/old", PARAMS, on_error="quarantine", rejects_path=None)
+    pushed = feed(spark, [("ref_1_6", 0, record("ref_1_6", 8), None), ("ref_1_6", 1, record("ref_1_6"), None), ("ref_3_x", 0, "junk", None)])
+    for _ in range(2):
+        old = read_archive(spark, workdir + "/old")
+        merge.consolidate_archive(spark, old, lists, lists.limit(0), pushed, workdir + "/new", PARAMS, rejects_path=workdir + "/r")
+        assert sorted(r.imageid for r in read_archive(spark, workdir + "/new").collect()) == [5, 8]
+        assert rejects(spark, workdir + "/r") == sorted([*REJECTED, ("ref_3_x", 0, None, "bad_key", "junk", 3, None)], key=str)
