@@ -1,9 +1,10 @@
 """Remove passages that other documents already hold, by content-defined chunks of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk of lines ends, so a passage
-is cut the same way wherever it stands and whatever was inserted before it. A line long enough to be a
-passage of its own is always a chunk of its own. Chunks with equal hashes are compared as text, and
-all but the first of equal chunks are removed. Everything is built from DataFrame functions.
+At every line a chunk starts that takes in as many following lines as it needs to be long enough for a passage,
+and another one ends that takes in lines before it. What is in a chunk depends on its lines alone, so a passage
+is cut the same way wherever it stands, and its chunks overlap and cover it from its first line to its last.
+Chunks with equal hashes are compared as text, and the lines of all but the first of equal chunks are removed.
+Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -13,10 +14,7 @@ from pyspark.sql import functions as F
 
 from starshelf.llm.common import staged
 
-# One line in so many ends a chunk, on average.
-LINES_PER_CHUNK = 3
-# Lines of at least so many words are passages by themselves. Shorter lines are only removed together with
-# a neighbour, and only if the chunk has half as many words.
+# Repeated runs of whole lines are passages from so many words on.
 PASSAGE_WORDS = 20
 
 
@@ -25,80 +23,91 @@ def _once(expression: Column, name: str) -> Column:
     return F.explode(F.array(expression)).alias(name)
 
 
-def _words(text: Column, lines: Column) -> Column:
-    """Words of a text of ``lines`` lines, counting blanks."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + lines
+def _words(line: Column) -> Column:
+    """Words of a line, counting blanks; an empty line counts as one."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def with_chunks(df: DataFrame, text: Column, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Add ``_chunks``: ``text`` cut into ``(text, words, more_lines)`` that joined by line ends give it back; null for null."""
-    given = df.columns
+def with_chunks(df: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``doc_id`` and ``chunk`` for every chunk of ``text``: its first line's number ``pos``, ``more_lines`` after it, and ``text``."""
+    lines = df.select("doc_id", _once(F.split("text", "\n", -1), "_lines"))
+    counted = lines.select("*", _once(F.transform("_lines", _words), "_words"))
 
-    def describe(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("hash"), (_words(line, F.lit(1)) >= passage_words).alias("long"))
+    def more_lines(words: Column, neighbours: Column) -> Column:
+        """How many neighbours a line needs to make a passage; null if there are too few."""
+        start = F.struct(words.alias("words"), F.lit(0).alias("lines"))
 
-    def ends_chunk(i: Column) -> Column:
-        mark, before, after = F.get("_marks", i), F.get("_marks", i - 1), F.get("_marks", i + 1)
-        # The older hash is rotated by one bit, then the new one is mixed in.
-        old = F.coalesce(before["hash"], F.lit(0).cast("long"))
-        rolled = F.shiftleft(old, 1).bitwiseOR(F.shiftrightunsigned(old, 63)).bitwiseXOR(mark["hash"])
-        return after.isNull() | mark["long"] | after["long"] | (F.pmod(rolled, F.lit(LINES_PER_CHUNK)) == 0)
+        def take(taken: Column, more: Column) -> Column:
+            longer = F.struct((taken["words"] + more).alias("words"), (taken["lines"] + 1).alias("lines"))
+            return F.when(taken["words"] >= passage_words, taken).otherwise(longer)
 
-    def chunk(end: Column, k: Column) -> Column:
-        start = F.when(k == 0, 0).otherwise(F.get("_ends", k - 1) + 1)
-        joined = F.array_join(F.slice("_lines", start + 1, end - start + 1), "\n")
-        return F.struct(joined.alias("text"), _words(joined, end - start + 1).alias("words"), (end - start).alias("more_lines"))
+        needed = F.aggregate(neighbours, start, take, lambda taken: F.when(taken["words"] >= passage_words, taken["lines"]))
+        return F.when(words >= passage_words, 0).otherwise(needed)
 
-    lines = df.select(*given, _once(F.split(text, "\n", -1), "_lines"))
-    marks = lines.select("*", _once(F.transform("_lines", describe), "_marks"))
-    numbers = F.sequence(F.lit(0), F.size("_lines") - 1)
-    ends = marks.select(*given, "_lines", _once(F.when(F.col("_lines").isNotNull(), F.filter(numbers, ends_chunk)), "_ends"))
-    return ends.select(*given, _once(F.transform("_ends", chunk), "_chunks"))
+    # One number stands for a chunk's place: as every line has a word, fewer than passage_words lines follow the first.
+    def starting(words: Column, i: Column) -> Column:
+        return i * passage_words + more_lines(words, F.slice("_words", i + 2, F.lit(passage_words - 1)))
+
+    def ending(words: Column, i: Column) -> Column:
+        before = F.least(i, F.lit(passage_words - 1))
+        more = more_lines(words, F.reverse(F.slice("_words", i - before + 1, before)))
+        return (i - more) * passage_words + more
+
+    places = F.array_compact(F.array_union(F.transform("_words", starting), F.transform("_words", ending)))
+
+    def chunk(place: Column) -> Column:
+        pos, more = F.floor(place / passage_words).cast("int"), place % passage_words
+        text = F.array_join(F.slice("_lines", pos + 1, more + 1), "\n")
+        return F.struct(pos.alias("pos"), more.alias("more_lines"), text.alias("text"))
+
+    placed = counted.select("doc_id", "_lines", _once(places, "_places"))
+    return placed.select("doc_id", F.explode(F.transform("_places", chunk)).alias("chunk"))
 
 
 def repeated_chunks(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Every chunk that repeats an earlier one: ``doc_id, pos, first_doc``, by document and place in it."""
-    texts = docs.select("doc_id", "text")
-    chunks = with_chunks(texts, F.col("text"), passage_words).select("doc_id", F.posexplode("_chunks").alias("pos", "chunk"))
-    long = F.when(F.col("chunk.more_lines") > 0, passage_words / 2).otherwise(passage_words)
-    hashed = chunks.where(F.col("chunk.words") >= long).select(
-        "doc_id", "pos", F.xxhash64("chunk.text").alias("h1"), F.hash("chunk.text").alias("h2"), F.col("chunk.text").alias("text")
+    """Every chunk that repeats an earlier one: ``doc_id, pos, more_lines, first_doc``, by document and first line."""
+    hashed = with_chunks(docs, passage_words).select(
+        "doc_id", "chunk.pos", "chunk.more_lines", F.xxhash64("chunk.text").alias("h1"), F.hash("chunk.text").alias("h2"), "chunk.text"
     )
     # Grouping by the text itself compares it. Different texts under one hash are told apart here and left alone.
     same_text = hashed.groupBy("h1", "h2", "text").agg(F.count("*").alias("n"))
     repeated = same_text.groupBy("h1", "h2").agg(F.count("*").alias("texts"), F.sum("n").alias("n"))
     repeated = repeated.where("texts = 1 AND n > 1").select("h1", "h2")
-    places = staged(hashed.select("doc_id", "pos", "h1", "h2").join(repeated, ["h1", "h2"]), "chunks")
+    places = staged(hashed.drop("text").join(repeated, ["h1", "h2"]), "chunks")
     first = places.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
+    # A chunk that overlaps its own first copy, as in a run of equal lines, is part of that copy.
     return (
         places.join(first, ["h1", "h2"])
-        .where("doc_id <> first.doc_id OR pos <> first.pos")
-        .select("doc_id", "pos", F.col("first.doc_id").alias("first_doc"))
+        .where("doc_id <> first.doc_id OR pos > first.pos + more_lines")
+        .select("doc_id", "pos", "more_lines", F.col("first.doc_id").alias("first_doc"))
     )
 
 
 def remove_repeated_chunks(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and what was removed.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns stay as they are, but ``n_chars`` follows the
-    new text if there is one. The first copy, by ``doc_id`` and place, stays. Adds ``removed_chunks`` and
-    ``first_docs``, the documents that hold the first copies. Null and empty texts stay; a document whose
-    every passage stood elsewhere before keeps its row with an empty text.
+    A passage is a run of whole lines with at least ``passage_words`` words. ``docs`` needs ``doc_id`` (unique) and
+    ``text``; other columns stay as they are, but ``n_chars`` follows the new text if there is one. The first copy, by
+    ``doc_id`` and place, stays, except for lines that are part of another passage with an earlier copy. Adds
+    ``removed_chunks``, the number of chunks that repeat earlier ones, and ``first_docs``, the documents that hold the
+    first copies. Null and empty texts stay; a document whose every passage stood elsewhere before keeps its row
+    with an empty text.
     """
     removed = repeated_chunks(docs, passage_words).groupBy("doc_id").agg(
-        F.collect_set("pos").alias("_gone"), F.array_sort(F.collect_set("first_doc")).alias("_first")
+        F.count("*").cast("int").alias("_chunks"),
+        F.array_distinct(F.flatten(F.collect_set(F.sequence("pos", F.col("pos") + F.col("more_lines"))))).alias("_gone"),
+        F.array_sort(F.collect_set("first_doc")).alias("_first"),
     )
     # Only texts that lose something are cut again.
-    cut = with_chunks(docs.join(removed, "doc_id", "left"), F.when(F.col("_gone").isNotNull(), F.col("text")), passage_words)
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_chunks") - 1), "_gone")
-    rest = F.array_join(F.transform(kept, lambda i: F.get("_chunks", i)["text"]), "\n")
+    found = docs.join(removed, "doc_id", "left")
+    cut = found.select("*", _once(F.when(F.col("_gone").isNotNull(), F.split("text", "\n", -1)), "_lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    rest = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
     changed = cut.select("*", _once(text, "_text"))
     new = {"text": F.col("_text"), "n_chars": F.coalesce(F.length("_text").cast("long"), F.col("n_chars")) if "n_chars" in docs.columns else None}
     columns = [new[c].alias(c) if c in new else F.col(c) for c in docs.columns]
-    return changed.select(
-        *columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_chunks"), F.col("_first").alias("first_docs")
-    )
+    return changed.select(*columns, F.coalesce("_chunks", F.lit(0)).alias("removed_chunks"), F.col("_first").alias("first_docs"))
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
