@@ -1,6 +1,7 @@
 """Extract the main text of web pages as the maximum-scoring stretch of a page.
 
-Elements that never belong to an article, such as menus, forms and scripts, are left out first. What remains is a
+Elements that never belong to an article, such as menus and scripts, are left out first, and so are forms and elements
+named like parts beside an article, unless they hold the article themselves. What remains is a
 sequence of words, which score positive, and tags, which score negative. The contiguous stretch with the largest
 sum is the main text, found in one linear scan. The tags' weights are learned from pages that mark their
 article themselves, by how often each kind of tag stands outside of it.
@@ -38,7 +39,7 @@ BLOCKS = set(
 )
 SPACES = {"br", "td", "th"}
 MARKED = {"article", "main"}
-LEFT_OUT = set("head nav footer aside form button select dialog menu svg canvas object audio video".split())
+LEFT_OUT = set("head nav footer aside button select dialog menu svg canvas object audio video".split())
 # Words in a class, id or role that mark parts beside the article.
 BESIDE = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -54,12 +55,24 @@ ABOVE = {"header"}
 class Tag:
     kinds: tuple[str, ...]
     marked: bool
+    element: int
 
 
 @dataclass
 class Text:
     text: str
     block: int
+    element: int
+
+
+@dataclass
+class Element:
+    """An element by its parent's number, and whether its name tells that it stands beside the article."""
+
+    name: str
+    parent: int
+    beside: bool = False
+    words: int = 0
 
 
 def _names(attributes: str) -> tuple[list[str], set[str], bool]:
@@ -72,31 +85,59 @@ def _names(attributes: str) -> tuple[list[str], set[str], bool]:
     return found.get("class", "").lower().split(), set(words), "hidden" in bare or "display:none" in found.get("style", "").replace(" ", "")
 
 
-def page_items(page: str) -> Iterator[Tag | Text]:
-    """The tags and texts of a page in order, without the elements that are never part of an article."""
-    stack: list[tuple[str, bool]] = []
+def _left_out(elements: list[Element]) -> list[bool]:
+    """Which elements are left out: those beside the article and all they hold, but none that holds the article.
+
+    Inside a page or a marked article, that is the element with most of the marked words if all marked parts
+    stand in elements named like parts beside it, and the one with most of the words if nothing is marked.
+    """
+    marked, free = [0] * len(elements), [0] * len(elements)
+    for i in range(len(elements) - 1, 0, -1):
+        e = elements[i]
+        elements[e.parent].words += e.words
+        marked[e.parent] += e.words if e.name in MARKED else marked[i]
+        free[e.parent] += 0 if e.beside else e.words if e.name in MARKED else free[i]
+    out, around = [False] * len(elements), [0] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        around[i] = c = e.parent if elements[e.parent].name in MARKED else around[e.parent]
+        held, total = (marked[i], marked[c]) if marked[c] else (e.words, elements[c].words)
+        out[i] = out[e.parent] or e.beside and (free[c] > 0 or 2 * held <= total)
+    return out
+
+
+def page_items(page: str) -> tuple[list[Tag | Text], list[Element]]:
+    """The tags and texts of a page in order, without the elements that are not part of an article, and all elements."""
+    items: list[Tag | Text] = []
+    elements = [Element("", 0)]
+    stack: list[tuple[str, bool, int]] = []
     left_out = marked = block = at = 0
 
     def close(upto: int) -> None:
         nonlocal left_out, marked
-        for name, out in stack[upto:]:
+        for name, out, _ in stack[upto:]:
             left_out -= out
             marked -= name in MARKED
         del stack[upto:]
 
+    def add_text(text: str) -> None:
+        element = stack[-1][2] if stack else 0
+        items.append(Text(html.unescape(text), block, element))
+        elements[element].words += len(items[-1].text.split())
+
     for piece in PIECES.finditer(page):
         if not left_out and piece.start() > at:
-            yield Text(html.unescape(page[at : piece.start()]), block)
+            add_text(page[at : piece.start()])
         at = piece.end()
         if not piece[3]:
             continue
         name, ending = piece[3].lower(), piece[2]
         block += name in BLOCKS
         classes: list[str] = []
+        element = stack[-1][2] if stack else 0
         if ending:
             upto = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if upto is not None:
-                visible = not left_out
+                visible, element = not left_out, stack[upto][2]
                 close(upto)
                 if not visible:
                     continue
@@ -105,24 +146,29 @@ def page_items(page: str) -> Iterator[Tag | Text]:
                 if stack[p][0] == "p":
                     close(p)
             classes, words, hidden = _names(piece[4])
-            beside = words & BESIDE or not marked and words & ABOVE
-            out = name in LEFT_OUT or hidden or name == "header" and not marked or bool(beside) and name not in ("html", "body", *MARKED)
+            out = name in LEFT_OUT or hidden or name == "header" and not marked
+            named = name == "form" or bool(words & BESIDE or not marked and words & ABOVE)
+            element = stack[-1][2] if stack else 0
             if name not in VOID:
-                stack.append((name, out))
+                elements.append(Element(name, element, named and name not in ("html", "body", *MARKED)))
+                element = len(elements) - 1
+                stack.append((name, out, element))
                 left_out += out
                 marked += name in MARKED
         if not left_out:
             if name in SPACES:
-                yield Text(" ", block)
+                items.append(Text(" ", block, element))
             if name not in MARKED:
-                yield Tag((*(f"{name}.{c}" for c in classes), name), marked > 0)
+                items.append(Tag((*(f"{name}.{c}" for c in classes), name), marked > 0, element))
     if not left_out and at < len(page):
-        yield Text(html.unescape(page[at:]), block)
+        add_text(page[at:])
+    out_of_article = _left_out(elements)
+    return [item for item in items if not out_of_article[item.element]], elements
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best stretch: blocks in order, one blank line apart, white space inside a block made single."""
-    items = list(page_items(page or ""))
+    items, _ = page_items(page or "")
     best = total = 0.0
     start = first = last = 0
     for i, item in enumerate(items):
@@ -147,7 +193,7 @@ def learn_weights(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> dic
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page in batch["html"]:
-                tags = [item for item in page_items(page.as_py()) if isinstance(item, Tag)]
+                tags = [item for item in page_items(page.as_py())[0] if isinstance(item, Tag)]
                 found = [(kind, tag.marked) for tag in tags for kind in tag.kinds]
                 yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([m for _, m in found], pa.bool_())], ["kind", "marked"])
 

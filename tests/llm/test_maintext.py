@@ -44,6 +44,20 @@ def test_made_up_pages(page, text):
     assert main_text(page, WEIGHTS) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout has-sidebar'>{}<div class=sidebar>Read more</div></div>",
+        "<div id=search-page><p>{}</p><div class=comments>Nice</div></div>",
+        "<form id=aspnetForm><div class='widget-area content'>{}</div><form class=search>Find</form></form>",
+        "<main><div class=has-toolbar>{}</div></main><div id=comments><p>" + "Long answer. " * 20 + "</div>",
+    ],
+)
+@pytest.mark.parametrize("article", [f"<article><p>{WORDS}</article>", f"<p>{WORDS}"])
+def test_wrappers_named_like_side_parts_keep_the_article(page, article):
+    assert main_text(page.format(article), WEIGHTS) == WORDS
+
+
 def test_odd_tables(spark):
     schema = "page_id long, url string, html string, text string"
     assert extract_main_text(spark.createDataFrame([], schema)).collect() == []
