@@ -3,8 +3,8 @@
 Elements that never belong to an article, such as menus and scripts, are left out first, and so are forms and elements
 named like parts beside an article, unless they hold the article themselves. What remains is a
 sequence of words, which score positive, and tags, which score negative. The contiguous stretch with the largest
-sum is the main text, found in one linear scan. The tags' weights are learned from pages that mark their
-article themselves, by how often each kind of tag stands outside of it.
+sum, found in one linear scan, shows where the main text is; all of the element around it is returned. The tags'
+weights are learned from pages that mark their article themselves, by how often each kind of tag stands outside of it.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ BLOCKS = set(
 )
 SPACES = {"br", "td", "th"}
 MARKED = {"article", "main"}
+# Elements that hold the blocks of an article, and those that hold a whole page.
+HOLDERS = set("article center details div fieldset form main section td".split())
+WHOLE_PAGE = {"", "html", "body"}
 LEFT_OUT = set("head nav footer aside button select dialog menu svg canvas object audio video".split())
 # Words in a class, id or role that mark parts beside the article.
 BESIDE = set(
@@ -166,9 +169,42 @@ def page_items(page: str) -> tuple[list[Tag | Text], list[Element]]:
     return [item for item in items if not out_of_article[item.element]], elements
 
 
+def _around(items: list[Tag | Text], elements: list[Element], first: int, last: int) -> list[Tag | Text]:
+    """All items of the marked article, or else of the smallest element for blocks, that encloses a stretch of items.
+
+    If only the whole page does, the stretch is extended to the first and last block of the kinds at its top level.
+    """
+
+    def with_words(item: Tag | Text) -> bool:
+        return isinstance(item, Text) and bool(item.text.strip())
+
+    held = [item.element for item in items[first:last] if with_words(item)]
+    # Elements are numbered in document order, so what encloses the first and the last encloses all between them.
+    holder, end = min(held), max(held)
+    while holder != end:
+        holder, end = sorted((holder, elements[end].parent))
+    inner = holder
+    while holder and elements[holder].name not in MARKED:
+        holder = elements[holder].parent
+    if not holder:
+        holder = inner
+        while elements[holder].name not in HOLDERS | WHOLE_PAGE:
+            holder = elements[holder].parent
+    # The child of the holder that each element is in; the holder stands for itself, and -1 for what is outside.
+    child = [-1] * len(elements)
+    child[holder] = holder
+    for i in range(holder + 1, len(elements)):
+        child[i] = i if elements[i].parent == holder else child[elements[i].parent]
+    if elements[holder].name not in WHOLE_PAGE:
+        return [item for item in items if child[item.element] >= 0]
+    kinds = {elements[child[e]].name for e in held} - HOLDERS
+    alike = [i for i, item in enumerate(items) if with_words(item) and child[item.element] >= 0 and elements[child[item.element]].name in kinds]
+    return items[min([first, *alike]) : max([last, *(i + 1 for i in alike)])]
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The text of the best stretch: blocks in order, one blank line apart, white space inside a block made single."""
-    items, _ = page_items(page or "")
+    """The text around the best stretch: blocks in order, one blank line apart, white space inside a block made single."""
+    items, elements = page_items(page or "")
     best = total = 0.0
     start = first = last = 0
     for i, item in enumerate(items):
@@ -181,7 +217,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         elif total > best:
             best, first, last = total, start, i + 1
     blocks: dict[int, list[str]] = {}
-    for item in items[first:last]:
+    for item in _around(items, elements, first, last) if best else []:
         if isinstance(item, Text):
             blocks.setdefault(item.block, []).append(item.text)
     return "\n\n".join(filter(None, (" ".join("".join(parts).split()) for parts in blocks.values())))

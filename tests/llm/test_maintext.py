@@ -58,6 +58,16 @@ def test_wrappers_named_like_side_parts_keep_the_article(page, article):
     assert main_text(page.format(article), WEIGHTS) == WORDS
 
 
+@pytest.mark.parametrize(
+    "page",
+    ["<p>Teaser</p><article>{}</article><p>More", "<ul><li>Home</ul><div>{}</div><ul><li>More</ul>", "<body><ul><li>Home</ul>{}<ul><li>More</ul>"],
+)
+def test_short_blocks_of_an_article_stay(page):
+    blocks = ["Hello", WORDS, "one", "two", "three", f"{WORDS} {WORDS}", "End"]
+    article = "<p>{}<p>{}<ul><li>{}<li>{}<li>{}</ul><p>{}<p>{}</p>".format(*blocks)
+    assert main_text(page.format(article), WEIGHTS | {"p": 3.0}) == "\n\n".join(blocks)
+
+
 def test_odd_tables(spark):
     schema = "page_id long, url string, html string, text string"
     assert extract_main_text(spark.createDataFrame([], schema)).collect() == []
