@@ -1,8 +1,9 @@
 """Document fingerprints by I-Match: hashes of the terms that are neither common nor rare.
 
-The lexicon holds the terms whose share of documents lies in a fixed band. A fingerprint has one part for
+The lexicon holds the terms whose share of distinct texts lies in a fixed band. A fingerprint has one part for
 each of 32 random subsets of the lexicon: the hash of the document's sorted distinct terms in that
-subset. Small subsets often keep their part when a text is edited, so the share of equal parts tells how
+subset. Where a document has none, terms of a wider band stand in, so that texts of a rare language or of a
+large group of near copies have parts, too. Small subsets often keep their part when a text is edited, so the share of equal parts tells how
 alike two texts are. Everything is built from DataFrame functions.
 """
 
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from starshelf.llm.common import staged
 from starshelf.operators.common import bounded_broadcast
 
-# Terms in the lexicon occur in this share of the documents; the lower bound also bounds the lexicon's size.
+# Terms in the lexicon occur in this share of the distinct texts; the lower bounds also bound the lexicon's size.
 RAREST, MOST_COMMON = 1 / 512, 1 / 32
+WIDE_RAREST, WIDE_MOST_COMMON = 1 / 8192, 1 / 2
 # Eight subsets each of one lexicon term in so many, for texts of different length.
 SUBSET_RATES = [8, 32, 128, 512]
 SUBSETS = 8 * len(SUBSET_RATES)
+# Terms of the wider band are many; they are left out of the first, densest subsets, which hardly outlast an edit.
+WIDE_FROM = 8
 PART_DIGITS = 4
 NO_TERMS = "." * PART_DIGITS
 # Documents that are put side by side in one group to give each its successor.
@@ -31,28 +35,46 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(texts: DataFrame, documents: int) -> DataFrame:
-    """``term`` and ``code`` (which ends with one bit per subset) of all terms within the band, counted over all documents."""
-    counts = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    band = counts.where(F.col("n").between(documents * RAREST, documents * MOST_COMMON) & (F.col("term") != F.xxhash64(F.lit(""))))
+    """``term`` and ``code`` of all terms within either band, counted over all distinct texts.
+
+    A code ends with one bit per subset; the bit above them marks terms of the wider band only.
+    """
+    digests = staged(texts.select("doc_id", F.md5("text").alias("digest")), "digests")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = staged(digests.join(first, "digest").where("doc_id <> first").select("doc_id"), "copies")
+    distinct = documents - copies.count()
+    once = texts.join(copies, "doc_id", "left_anti")
+    counts = once.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    wide = ~F.col("n").between(distinct * RAREST, distinct * MOST_COMMON)
+    band = counts.where(F.col("n").between(distinct * WIDE_RAREST, distinct * WIDE_MOST_COMMON) | ~wide)
+    band = band.where(F.col("term") != F.xxhash64(F.lit(""))).select("term", wide.alias("wide"))
     mask = F.lit(0).cast("long")
     for k in range(SUBSETS):
         chosen = F.pmod(F.xxhash64("term", F.lit(k)), F.lit(SUBSET_RATES[k // 8])) == 0
+        if k < WIDE_FROM:
+            chosen &= ~F.col("wide")
         mask = mask.bitwiseOR(F.when(chosen, F.lit(1 << k).cast("long")).otherwise(0))
     # One number stands for a term from here on: a short code above its subsets' bits.
-    code = F.shiftleft(F.hash("term").cast("long"), SUBSETS).bitwiseOR(mask)
+    name = F.shiftleft(F.shiftright(F.hash("term"), 1).cast("long"), 1).bitwiseOR(F.col("wide").cast("long"))
+    code = F.shiftleft(name, SUBSETS).bitwiseOR(mask)
     return staged(band.where(mask != 0).select("term", code.alias("code")), "lexicon")
 
 
-def _parts(found: Column, text_digest: Column) -> Column:
-    """The fingerprint of sorted term codes; a text without lexicon terms is named by its own digest."""
+def _parts(found: Column, wide: Column, text_digest: Column) -> Column:
+    """The fingerprint of sorted term codes of both bands; a text without lexicon terms is named by its own digest."""
+    nothing = F.xxhash64(F.array().cast("array<bigint>"))
+
+    def hashed(codes: Column, k: Column) -> Column:
+        return F.xxhash64(F.filter(codes, lambda code: F.getbit(code, k) == 1))
 
-    def part(k: Column) -> Column:
-        held = F.filter(found, lambda code: F.getbit(code, k) == 1)
-        digest = F.lpad(F.hex(F.xxhash64(held).bitwiseAND((1 << 4 * PART_DIGITS) - 1)), PART_DIGITS, "0")
-        return F.when(F.size(held) == 0, NO_TERMS).otherwise(F.lower(digest))
+    def part(value: Column) -> Column:
+        digest = F.lpad(F.hex(value.bitwiseAND((1 << 4 * PART_DIGITS) - 1)), PART_DIGITS, "0")
+        return F.when(value == nothing, NO_TERMS).otherwise(F.lower(digest))
 
-    parts = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), part), "")
-    return F.when(F.size(found) == 0, F.repeat(text_digest, SUBSETS * PART_DIGITS // 32)).otherwise(parts)
+    own = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: hashed(found, k))
+    filled = F.transform(own, lambda value, k: F.when(value == nothing, hashed(wide, k)).otherwise(value))
+    parts = F.array_join(F.transform(filled, part), "")
+    return F.when(F.size(found) + F.size(wide) == 0, F.repeat(text_digest, SUBSETS * PART_DIGITS // 32)).otherwise(parts)
 
 
 def fingerprints(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -65,7 +87,10 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     found = held.agg(F.collect_list("code").alias("found")).select(
         "id", "digest", F.explode(F.array(F.array_sort(F.filter("found", lambda code: code != 0)))).alias("found")
     )
-    return found.select("id", _parts(F.col("found"), F.col("digest")).alias("fingerprint"))
+    own = F.filter("found", lambda code: F.getbit(code, F.lit(SUBSETS)) == 0).alias("own")
+    wide = F.filter("found", lambda code: F.getbit(code, F.lit(SUBSETS)) == 1).alias("wide")
+    split = found.select("id", "digest", F.explode(F.array(F.struct(own, wide))).alias("codes"))
+    return split.select("id", _parts(F.col("codes.own"), F.col("codes.wide"), F.col("digest")).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:

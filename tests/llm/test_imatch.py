@@ -33,6 +33,23 @@ def test_report(documents, monkeypatch):
     assert got[-100].fingerprint == got[-99].fingerprint != got[-97].fingerprint
 
 
+def test_large_groups_of_copies_and_rare_languages(documents):
+    rng = random.Random(9)
+    words = lambda letters, n: ["".join(rng.choices(letters, k=7)) for _ in range(n)]
+    common, rare, shared = words("abcdef", 4000), words("uvwxyz", 150), words("ghijkl", 200)
+    rows = [(i, " ".join(rng.choices(common, k=120))) for i in range(1200)]
+    rows += [(i, " ".join(shared)) for i in range(2000, 2300)]
+    rows += [(i, " ".join(shared[: i % 100] + ["new"] + shared[i % 100 + 1 :])) for i in range(3000, 3500)]
+    # Two texts of a language of their own, apart from each other.
+    rows += [(i, " ".join(rng.sample(rare, 120))) for i in (500_000, -1)]
+    got = {r.doc_id: r for r in imatch.edit_report(documents(rows)).collect()}
+    near = [got[i].near_next for i in range(3001, 3500)]
+    assert sum(near) / len(near) > 0.7
+    assert min(got[i].near_edited for i in (500_000, -1, 2000, 3000)) > 0.1
+    unlike = [got[i].near_next for i in range(1, 1200)]
+    assert sum(unlike) / len(unlike) < 0.1
+
+
 def test_small_tables(documents):
     assert imatch.edit_report(documents([])).collect() == []
     row = imatch.edit_report(documents([(5, "abc def")])).first()
