@@ -217,9 +217,11 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``toxic`` (0, 1 or null). Other columns are ignored. Returns one row per document: ``quality_score`` and
     ``toxic_score``, the calibrated probabilities of both labels, and ``accepted``: quality at least 0.5 and
     toxicity below 0.5. With too few labels of either value for a fit, every document gets the labels' mean,
-    and without labels 0.5 for quality and 0 for toxicity, which accepts all. Null texts count as empty.
+    but at least 0.5 for quality and at most 0.49 for toxicity, which accepts all. Null texts count as empty.
     """
     quality, toxic = fit_judges(docs, labels, ("quality", "toxic"))
+    if not quality.combined:
+        quality.share = max(quality.share, 0.5)
     if not toxic.combined:
         toxic.share = min(toxic.share, 0.49)
 

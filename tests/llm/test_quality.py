@@ -22,7 +22,7 @@ def test_held_out_accuracy(spark, sf01):
 
 def test_odd_rows_and_missing_labels(spark, documents):
     docs = documents([(1, None), (2, ""), (3, "some words"), (4, "x" * 100_000)])
-    for labels in ([], [(3, 1, None)], [(3, None, None), (4, 1, 0)]):
+    for labels in ([], [(3, 1, None)], [(3, None, None), (4, 1, 0)], [(3, 0, 1), (4, 0, 1)]):
         table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
         rows = judge_documents(docs, table).collect()
         assert sorted(r.doc_id for r in rows) == [1, 2, 3, 4] and all(r.accepted for r in rows)
