@@ -12,9 +12,11 @@ from starshelf.llm import (
     licenses,
     linechunks,
     maintext,
+    neighbours,
     packing,
     quality,
     simhash,
+    tokenalign,
     tokenfiles,
     warc,
 )
@@ -75,3 +77,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all pages."""
     return maintext.extract_main_text(table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other embeddings of every twentieth one."""
+    return neighbours.nearest_vectors(table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of all documents under two tokenizers, lined up."""
+    model = tokenalign.read_piece_model(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return tokenalign.align_tokens(table(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k"), model)
