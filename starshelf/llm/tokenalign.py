@@ -15,7 +15,6 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,7 +29,8 @@ from starshelf.llm.common import staged
 
 # Before a blank or line end between two other characters, and between a letter and a mark.
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W\d_²])(?=[.,!?;%$#&*|])")
-CACHED_PARTS = 800_000
+# Two generations of so many parts are kept; parts that are met again move to the newer one.
+CACHED_PARTS = 300_000
 CACHED_LENGTH = 64
 # Texts of about so many characters are aligned together, which bounds what a task holds.
 GROUP_CHARS = 1 << 20
@@ -86,6 +86,7 @@ class Aligner:
         vocabulary = [*self.first_bytes.values(), *self.second_bytes]
         self.cuts = not any(CUT.search(token.decode(errors="ignore")) for token in vocabulary)
         self.known: dict[str, Part | None] = {}
+        self.older: dict[str, Part | None] = {}
         self.altered: set[str] = set()
 
     @staticmethod
@@ -132,7 +133,12 @@ class Aligner:
         """The aligned parts of each text; none for null and empty ones and those that a tokenizer alters."""
         known = self.known
         split = [(CUT.split(f" {text}") if self.cuts else [f" {text}"]) if text else [] for text in texts]
-        fresh = list({part for parts in split for part in parts if part not in known})
+        fresh = []
+        for part in {part for parts in split for part in parts if part not in known}:
+            if part in self.older:
+                known[part] = self.older[part]
+            else:
+                fresh.append(part)
         if fresh:
             self.learn(fresh)
         for parts in split:
@@ -142,7 +148,7 @@ class Aligner:
                 del known[part]
         self.altered.clear()
         if len(known) > CACHED_PARTS:
-            self.known = dict(islice(known.items(), CACHED_PARTS // 2))
+            self.older, self.known = known, {}
 
 
 @lru_cache(maxsize=1)
