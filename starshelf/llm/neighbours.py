@@ -133,6 +133,7 @@ class Columns:
                 query, row = np.nonzero(alive)
                 partial[query, row] += np.einsum("nd,nd->n", rotated[query, columns], self.rotated[row, columns])
         alive &= partial >= bar[:, None] - 1e-9 * (1 + reach)
+        np.put_along_axis(alive, likely, True, axis=1)
         for query, lanes in enumerate(alive):
             row = np.flatnonzero(lanes)
             products = np.einsum("nd,d->n", self.rows[row], queries[query])
