@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +31,17 @@ from starshelf.llm.common import staged
 # Before a blank or line end between two other characters, and between a letter and a mark.
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W\d_²])(?=[.,!?;%$#&*|])")
 # Two generations of so many parts are kept; parts that are met again move to the newer one.
-CACHED_PARTS = 300_000
+CACHED_PARTS = 200_000
 CACHED_LENGTH = 64
 # Texts of about so many characters are aligned together, which bounds what a task holds.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-class Part(NamedTuple):
-    """An aligned stretch of text: numbers of tokens, of groups, the groups written out, and the linked id pairs."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: bytes
+# An aligned part of a text: its numbers of tokens and groups in one integer (so that they can be added up together),
+# the groups written out, and the linked id pairs.
+Part = tuple[int, str, bytes]
+COUNT_BITS = 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -54,15 +51,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(places: list[tuple[int, int]], tokens: list[bytes], at: list[int] | None) -> list[int]:
+def token_ends(places: list[tuple[int, int]], tokens: list[bytes], at: list[int]) -> list[int]:
     """The bytes at which tokens end.
 
-    ``places`` holds the characters each token covers and ``at`` the byte at which each character starts (None if each
-    character is one byte). A token that is a part of a character shares its place with the other parts, or has an
-    empty place; there the bytes of the tokens are added up.
+    ``places`` holds the characters each token covers and ``at`` the byte at which each character starts. A token that
+    is a part of a character shares its place with the other parts, or has an empty place; there the bytes of the
+    tokens are added up.
     """
-    if at is None:
-        return [end for _, end in places]
     ends, done = [], 0
     for (begin, end), token in zip(places, tokens):
         done = at[end] if at[end] - at[begin] == len(token) and at[begin] == done else done + len(token)
@@ -113,28 +108,34 @@ class Aligner:
             return None
         # The model counts characters after its own blank, or with the line end before the part.
         shift = -1 if skip else 1
-        b_at = [(begin + shift, end + shift) for begin, end in b_at]
-        if not skip:
-            b_at[0] = 0, b_at[0][1]
-        at = None
-        if len(raw) != len(part):
-            at = np.cumsum([0, *(len(c.encode()) for c in part)]).tolist()
-        b_index = {end: i for i, end in enumerate(token_ends(b_at, b_bytes, at))}
+        if len(raw) == len(part):
+            a_ends, b_ends = [end for _, end in a_at], [end + shift for _, end in b_at]
+        else:
+            at = [0, *accumulate(len(c.encode()) for c in part)]
+            b_at = [(begin + shift, end + shift) for begin, end in b_at]
+            if not skip:
+                b_at[0] = 0, b_at[0][1]
+            a_ends, b_ends = token_ends(a_at, a_bytes, at), token_ends(b_at, b_bytes, at)
+        b_index = {end: i for i, end in enumerate(b_ends)}
         groups, pairs, i, j = [], [], 0, 0
-        for k, end in enumerate(token_ends(a_at, a_bytes, at)):
+        for k, end in enumerate(a_ends):
             m = b_index.get(end)
             if m is not None:
-                groups.append(f"{','.join(map(str, a[i : k + 1]))}|{','.join(map(str, b[j : m + 1]))}")
+                if i == k and j == m:
+                    groups.append(f"{a[k]}|{b[m]}")
+                else:
+                    groups.append(f"{','.join(map(str, a[i : k + 1]))}|{','.join(map(str, b[j : m + 1]))}")
                 pairs.append(a[k] << 32 | b[m])
                 i, j = k + 1, m + 1
-        return Part(len(a), len(b), len(groups), ";".join(groups), np.array(pairs, dtype="<i8").tobytes())
+        counts = len(a) << 2 * COUNT_BITS | len(b) << COUNT_BITS | len(groups)
+        return counts, ";".join(groups), array("q", pairs).tobytes()
 
     def align(self, texts: list[str | None]) -> Iterator[list[Part]]:
         """The aligned parts of each text; none for null and empty ones and those that a tokenizer alters."""
         known = self.known
         split = [(CUT.split(f" {text}") if self.cuts else [f" {text}"]) if text else [] for text in texts]
         fresh = []
-        for part in {part for parts in split for part in parts if part not in known}:
+        for part in set(chain.from_iterable(split)).difference(known):
             if part in self.older:
                 known[part] = self.older[part]
             else:
@@ -142,7 +143,7 @@ class Aligner:
         if fresh:
             self.learn(fresh)
         for parts in split:
-            yield [known[part] for part in parts] if self.altered.isdisjoint(parts) else []
+            yield list(map(known.__getitem__, parts)) if self.altered.isdisjoint(parts) else []
         for part in fresh:
             if len(part) > CACHED_LENGTH or part in self.altered:
                 del known[part]
@@ -182,8 +183,9 @@ def aligned_texts(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
             for start, texts in _groups_of_texts(batch):
                 counts, digests, links = [], [], []
                 for parts in known.align(texts):
-                    n_a, n_b, n_groups, groups, pairs = zip(*parts) if parts else ((), (), (), (), ())
-                    counts.append((sum(n_a), sum(n_b), sum(n_groups)))
+                    numbers, groups, pairs = zip(*parts) if parts else ((), (), ())
+                    total, most = sum(numbers), (1 << COUNT_BITS) - 1
+                    counts.append((total >> 2 * COUNT_BITS, total >> COUNT_BITS & most, total & most))
                     digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if parts else "")
                     links.append(b"".join(pairs))
                 ends = np.cumsum([0, *(len(x) // 8 for x in links)])
