@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import archive as archive_ops
 from starshelf.operators import feed as feed_ops
-from starshelf.operators import inspection, periods, planning, sky, steps
+from starshelf.operators import inspection, periods, planning, sky, steps, transients
 from starshelf.params import LoadParams
 from starshelf.plans import audit, load, maintenance, merge, writes
 from starshelf.plans.storage import path_exists
@@ -107,6 +107,10 @@ def crossmatch_feed(spark: SparkSession, folder: str) -> DataFrame:
     return sky.crossmatch(sky.feed_directions(feed_of(spark, folder)), sky.known_stars(measurements_of(spark, folder)))
 
 
+def find_new_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return transients.find_new_sources(feed_of(spark, folder), measurements_of(spark, folder))
+
+
 def feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.feed_conflicts(feed_of(spark, folder))
 

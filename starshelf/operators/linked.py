@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.llm.common import staged
+from starshelf.workspace import staged
 
 
 def _to_smallest(pairs: DataFrame, include_self: bool) -> DataFrame:

@@ -50,24 +50,33 @@ def feed_directions(feed: DataFrame) -> DataFrame:
     return rows.where(has_direction())
 
 
-def crossmatch(detections: DataFrame, stars: DataFrame, radius_arcsec: float = 3.0) -> DataFrame:
-    """The nearest star within ``radius_arcsec`` of each detection: ``key, pos, match, sep_arcsec``.
+def chord_of(arcsec: float) -> float:
+    """The distance between two unit vectors that stand ``arcsec`` apart."""
+    return 2 * math.sin(math.radians(arcsec / 3600) / 2)
+
+
+def separation(gaps: list[Column]) -> Column:
+    """The angle in arcseconds between two unit vectors, from their differences along each axis."""
+    chord = F.sqrt(gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2])
+    return F.degrees(2 * F.asin(F.least(chord / 2, F.lit(1.0)))) * 3600
+
+
+def crossmatch(detections: DataFrame, stars: DataFrame, radius_arcsec: float = 3.0, ids: tuple[str, ...] = ("key", "pos")) -> DataFrame:
+    """The nearest star within ``radius_arcsec`` of each detection: its ``ids``, ``match`` and ``sep_arcsec``.
 
     Both inputs carry ``x, y, z``. Of equally near stars the smallest ``star_id`` wins; detections
     with no star in reach have nulls.
     """
-    width = 2 * math.sin(math.radians(radius_arcsec / 3600) / 2) * (1 + 1e-9)
+    width = chord_of(radius_arcsec) * (1 + 1e-9)
     cells = [F.floor(F.col("u" + a) / width).alias(c) for a, c in zip(AXES, CELL)]
-    found = with_unit(detections).select("key", "pos", "ux", "uy", "uz", *cells)
+    found = with_unit(detections).select(*ids, "ux", "uy", "uz", *cells)
     near = with_unit(stars).select("star_id", *(F.col("u" + a).alias("v" + a) for a in AXES), *cells)
     for c in CELL:
         near = near.withColumn(c, F.explode(F.array(*(F.col(c) + step for step in (-1, 0, 1)))))
-    gap = [F.col("u" + a) - F.col("v" + a) for a in AXES]
-    chord = F.sqrt(gap[0] * gap[0] + gap[1] * gap[1] + gap[2] * gap[2])
-    angle = F.degrees(2 * F.asin(F.least(chord / 2, F.lit(1.0)))) * 3600
-    pairs = found.join(near, list(CELL), "left").select("key", "pos", "star_id", angle.alias("sep"))
+    angle = separation([F.col("u" + a) - F.col("v" + a) for a in AXES])
+    pairs = found.join(near, list(CELL), "left").select(*ids, "star_id", angle.alias("sep"))
     best = F.min(F.when(F.col("sep") <= radius_arcsec, F.struct("sep", "star_id"))).alias("best")
-    return pairs.groupBy("key", "pos").agg(best).select("key", "pos", F.col("best.star_id").alias("match"), F.col("best.sep").alias("sep_arcsec"))
+    return pairs.groupBy(*ids).agg(best).select(*ids, F.col("best.star_id").alias("match"), F.col("best.sep").alias("sep_arcsec"))
 
 
 # Reference SQL (DuckDB, tables as views under their own names): every measurement against every star.

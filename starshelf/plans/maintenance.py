@@ -3,7 +3,9 @@ and a report of each cell's data files that tells which cells need compacting.
 
 Rewrites never read and overwrite the same files in one job. The new content is first written
 to a staging folder under the shared work folder; then the cells are replaced from there with a
-dynamic partition overwrite, which swaps a cell only after its new files are complete.
+dynamic partition overwrite, which swaps a cell only after its new files are complete. A complete
+staged copy is noted before the first cell is replaced. If a rewrite stops, the next one of the
+same archive finishes it from that copy, so rows that move between cells are never lost or doubled.
 """
 
 from __future__ import annotations
@@ -13,16 +15,39 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.keys import INT_TOKEN_RE
 from starshelf.operators.common import bounded_broadcast
-from starshelf.plans.storage import path_of, remove_own_folder, replace_partitions
+from starshelf.plans.storage import forget_swap, note_swap, noted_swap, path_of, remove_own_folder, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, RECORD_NAMES, RECORD_SCHEMA
 from starshelf.sources.snapshot import read_archive
 from starshelf.workspace import new_run_dir
 
 
-def _rewrite(spark: SparkSession, content: DataFrame, archive_path: str, name: str, touched: DataFrame | None = None) -> None:
+def _swap(spark: SparkSession, archive_path: str, stage: str, touched: list[list[int]] | None) -> None:
+    """Replace the archive's cells by a complete staged copy. It may be repeated after a stop."""
+    cells = spark.createDataFrame(touched, "ccd int, bucket int") if touched else None
+    replace_partitions(read_archive(spark, stage), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES, cells)
+    forget_swap(spark, archive_path)
+
+
+def finish_rewrite(spark: SparkSession, archive_path: str) -> str | None:
+    """Finish a rewrite of the archive that stopped between cells; returns which one it was, if any.
+
+    Its staged copy stays in the shared work folder, as another run made it.
+    """
+    left = noted_swap(spark, archive_path)
+    if left is None:
+        return None
+    _swap(spark, archive_path, left["stage"], left["touched"])
+    return left["name"]
+
+
+def rewrite_archive(
+    spark: SparkSession, content: DataFrame, archive_path: str, name: str, touched: list[list[int]] | None = None
+) -> None:
+    """Replace cells of the archive by ``content``; ``touched`` cells that it has no rows for end up empty."""
     stage = new_run_dir(spark, name)
     content.select(*ARCHIVE_NAMES).write.partitionBy("ccd", "bucket").parquet(stage)
-    replace_partitions(read_archive(spark, stage), archive_path, ["ccd", "bucket"], ARCHIVE_NAMES, touched)
+    note_swap(spark, archive_path, name, stage, touched)
+    _swap(spark, archive_path, stage, touched)
     # After a failed swap the staged copy may be the only whole one, so it goes only now.
     remove_own_folder(spark, stage)
 
@@ -43,13 +68,14 @@ def dedupe_archive(spark: SparkSession, archive_path: str) -> None:
     ``dropDuplicates`` de-duplicates map-side before its shuffle, so a large group of copies
     collapses in the tasks that read it. Adaptive execution sizes the files of each cell.
     """
+    finish_rewrite(spark, archive_path)
     archive = read_archive(spark, archive_path)
     hashes = archive.select("ccd", "bucket", F.xxhash64(*ARCHIVE_NAMES).alias("row_hash"))
     repeats = hashes.groupBy("ccd", "bucket", "row_hash").count().where("count > 1")
     rows = _rows_of_cells(archive, repeats)
     if rows is not None:
         content = rows.dropDuplicates(ARCHIVE_NAMES).hint("rebalance", "ccd", "bucket")
-        _rewrite(spark, content.sortWithinPartitions("ccd", "bucket", "star_id"), archive_path, "dedupe")
+        rewrite_archive(spark, content.sortWithinPartitions("ccd", "bucket", "star_id"), archive_path, "dedupe")
 
 
 def compact_cells(spark: SparkSession, archive_path: str, max_files: int = 2) -> None:
@@ -58,32 +84,35 @@ def compact_cells(spark: SparkSession, archive_path: str, max_files: int = 2) ->
     Rows take their slots by their place in the old files, which is balanced even for many
     identical rows and the same when a task is retried. A second run writes nothing.
     """
+    finish_rewrite(spark, archive_path)
     archive = read_archive(spark, archive_path)
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     placed = archive.select("*", F.pmod(place, F.lit(max_files)).alias("slot"))
     rows = _rows_of_cells(placed, cell_file_report(archive, max_files).where("needs_compaction"))
     if rows is not None:
         content = rows.repartition("ccd", "bucket", "slot").drop("slot")
-        _rewrite(spark, content.sortWithinPartitions("ccd", "bucket", "star_id"), archive_path, "compact")
+        rewrite_archive(spark, content.sortWithinPartitions("ccd", "bucket", "star_id"), archive_path, "compact")
 
 
 def rebucket_archive(spark: SparkSession, archive_path: str, old_buckets: int, new_buckets: int) -> None:
     """Spread an archive over ``new_buckets`` per camera, a multiple of the ``old_buckets`` it has.
 
     A row moves to its star number's new bucket if that number explains the old one. Otherwise
-    another key placed the row, and it stays. The new content is complete before any cell is replaced.
+    another key placed the row, and it stays. The new content is complete before any cell is replaced,
+    and a run after a stop finishes from it.
     """
     if new_buckets % old_buckets:
         raise ValueError("new_buckets must be a multiple of old_buckets")
+    if finish_rewrite(spark, archive_path) == "rebucket":
+        return
     archive = read_archive(spark, archive_path)
     token = F.get(F.split("star_id", "_"), F.lit(2))
     star = F.when(token.rlike(INT_TOKEN_RE), token.try_cast("int"))
     explained = (star >= 0) & (star % old_buckets == F.col("bucket"))
     moved = archive.withColumn("bucket", F.when(explained, star % new_buckets).otherwise(F.col("bucket")).cast("int"))
-    cells = [(r["ccd"], r["bucket"]) for r in archive.select("ccd", "bucket").distinct().collect()]
-    touched = spark.createDataFrame(cells, "ccd int, bucket int")
+    touched = [[r["ccd"], r["bucket"]] for r in archive.select("ccd", "bucket").distinct().collect()]
     content = moved.hint("rebalance", "ccd", "bucket").sortWithinPartitions("ccd", "bucket", "star_id")
-    _rewrite(spark, content, archive_path, "rebucket", touched)
+    rewrite_archive(spark, content, archive_path, "rebucket", touched)
 
 
 def read_bare_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshelf.workspace import shared_root
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -74,3 +78,36 @@ def replace_partitions(
     )
     if touched is not None:
         _empty_partitions(staged, path, touched, partition_cols, keep)
+
+
+def _swap_note(spark: SparkSession, path: str) -> str:
+    """Where the unfinished swap of a table is noted: the same place for every session over its folder."""
+    fs, hpath = _fs_and_path(spark, path.rstrip("/"))
+    name = hashlib.sha256(fs.makeQualified(hpath).toString().encode()).hexdigest()[:32]
+    return f"{shared_root(spark)}/starshelf/swaps/{name}.json"
+
+
+def note_swap(spark: SparkSession, path: str, name: str, stage: str, touched: list[list[int]] | None) -> None:
+    """Note that ``stage`` is complete and replaces partitions of ``path``. The note appears at once or not at all."""
+    note = _swap_note(spark, path)
+    fs, hpath = _fs_and_path(spark, note)
+    _, draft = _fs_and_path(spark, stage.rstrip("/") + ".note")
+    out = fs.create(draft, True)
+    out.write(bytearray(json.dumps({"name": name, "stage": stage, "touched": touched}).encode()))
+    out.close()
+    fs.mkdirs(hpath.getParent())
+    if not fs.rename(draft, hpath):
+        raise RuntimeError(f"another rewrite of {path} is unfinished")
+
+
+def noted_swap(spark: SparkSession, path: str) -> dict | None:
+    """The unfinished swap of ``path``, if there is one."""
+    note = _swap_note(spark, path)
+    if not path_exists(spark, note):
+        return None
+    return json.loads("".join(r.value for r in spark.read.text(note, wholetext=True).collect()))
+
+
+def forget_swap(spark: SparkSession, path: str) -> None:
+    """Remove the note of a swap that is now complete."""
+    remove_own_folder(spark, _swap_note(spark, path))
