@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.workspace import new_run_dir
+from starshelf.workspace import staged
 
 # Upper-case ASCII becomes lower case; digits, letters and all non-ASCII bytes stay; the rest is a blank.
 WORD_BYTES = bytes(
@@ -16,13 +16,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back, which cuts its lineage."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def plain_words(text: bytes | None) -> list[bytes]:
     """The words of a UTF-8 text: runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased."""
     return text.translate(WORD_BYTES).split() if text else []
+
+
+__all__ = ["WORD_BYTES", "plain_words", "staged", "table"]
