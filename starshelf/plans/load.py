@@ -29,7 +29,7 @@ from starshelf.operators.common import bounded_broadcast
 from starshelf.operators.elements import classify, is_valid, parse_valid
 from starshelf.operators.feed import current_positions
 from starshelf.params import LoadParams
-from starshelf.plans.storage import path_exists, remove_own_folder, replace_partitions
+from starshelf.plans.storage import deliver, finish_delivery, path_exists, remove_own_folder, replace_partitions
 from starshelf.schema import ARCHIVE_NAMES, REJECTS_SCHEMA
 from starshelf.sources.snapshot import read_archive
 from starshelf.workspace import new_run_dir
@@ -205,8 +205,8 @@ def load_feed(
     """Load the current record of every position of the push feed (quarantine mode).
 
     With ``since``, only rows pushed strictly after it count. With ``high_water_path``, the largest
-    push time loaded is added there for the next incremental run; earlier marks stay, so a stop
-    during that write loses none.
+    push time loaded is added there for the next incremental run. Then rows, rejects and mark are
+    staged first and delivered together, so a stop neither loses nor repeats any of them.
 
     The current positions, of bad keys too, are resolved once (a shuffle on ``(key, pos)``, so a hot
     key spreads over all tasks) and staged as a table in the shared work folder; rejects and the
@@ -222,11 +222,17 @@ def load_feed(
     try:
         current = spark.read.parquet(stage)
         classified = classify(current.where("key_reason IS NULL"))
-        write_rejects(reject_rows(classified, current.where("key_reason IS NOT NULL")), rejects_path)
-        append_sized(parse_valid(classified), archive_path)
-        if high_water_path is not None:
-            mark = parse_valid(classified, "pushed_at").agg(F.max("pushed_at").alias("high_water"))
-            mark.write.mode("append").parquet(high_water_path)
+        rejects = reject_rows(classified, current.where("key_reason IS NOT NULL"))
+        if high_water_path is None:
+            write_rejects(rejects, rejects_path)
+            append_sized(parse_valid(classified), archive_path)
+            return
+        outcome = new_run_dir(spark, "feed-outcome")
+        targets = {"rows": archive_path, "marks": high_water_path} | ({"rejects": rejects_path} if rejects_path else {})
+        write_rejects(rejects, f"{outcome}/rejects" if rejects_path else None)
+        append_sized(parse_valid(classified), f"{outcome}/rows")
+        parse_valid(classified, "pushed_at").agg(F.max("pushed_at").alias("high_water")).write.parquet(f"{outcome}/marks")
+        deliver(spark, high_water_path, outcome, targets)
     finally:
         remove_own_folder(spark, stage)
 
@@ -253,6 +259,7 @@ def load_feed_since(
     Returns the new high-water mark, which is also stored under ``state_path``.
     """
     mark_path = state_path.rstrip("/") + "/high_water"
+    finish_delivery(spark, mark_path)
     start = since if since is not None else read_high_water(spark, mark_path)
     load_feed(spark, feed, archive_path, params, rejects_path=rejects_path, since=start, high_water_path=mark_path)
     return read_high_water(spark, mark_path) or start

@@ -36,7 +36,7 @@ def finish_rewrite(spark: SparkSession, archive_path: str) -> str | None:
     left = noted_swap(spark, archive_path)
     if left is None:
         return None
-    _swap(spark, archive_path, left["stage"], left["touched"])
+    _swap(spark, archive_path, left["stage"], left["details"])
     return left["name"]
 
 

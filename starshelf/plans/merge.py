@@ -11,7 +11,7 @@ from starshelf.operators.elements import classify, parse_valid
 from starshelf.operators.feed import current_positions
 from starshelf.params import LoadParams
 from starshelf.plans.load import append_sized, prefix_with_key, reject_rows
-from starshelf.plans.storage import remove_own_folder
+from starshelf.plans.storage import deliver, finish_delivery, remove_own_folder
 from starshelf.schema import ARCHIVE_NAMES, REJECTS_SCHEMA
 from starshelf.workspace import new_run_dir
 
@@ -64,8 +64,10 @@ def repair_rejects(spark: SparkSession, archive_path: str, rejects_path: str) ->
 
     Every run of blanks, tabs and line ends becomes one blank, and none stays at either end. Records
     that are valid then go to the archive and leave the rejects, so a second run adds nothing; all
-    other rejects stay as they are. Both outcomes are staged before either table changes.
+    other rejects stay as they are. Both outcomes are staged before either table changes, and a run after
+    a stop between the two finishes them first.
     """
+    finish_delivery(spark, rejects_path)
     stage = new_run_dir(spark, "repair")
     rejects = spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path)
     clean = F.trim(F.regexp_replace("line", r"[ \t\n\r]+", " "))
@@ -75,8 +77,8 @@ def repair_rejects(spark: SparkSession, archive_path: str, rejects_path: str) ->
     kept = judged.where("old.bucket IS NULL OR line IS NULL OR bad_field IS NOT NULL").select("old.*")
     kept.write.parquet(stage + "/kept")
     repaired = spark.read.parquet(stage + "/repaired")
-    append_sized(repaired, archive_path)
-    spark.read.parquet(stage + "/kept").write.mode("overwrite").parquet(rejects_path)
+    append_sized(repaired, stage + "/rows")
+    deliver(spark, rejects_path, stage, {"rows": archive_path}, {"kept": rejects_path})
     return repaired
 
 

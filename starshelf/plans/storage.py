@@ -87,13 +87,13 @@ def _swap_note(spark: SparkSession, path: str) -> str:
     return f"{shared_root(spark)}/starshelf/swaps/{name}.json"
 
 
-def note_swap(spark: SparkSession, path: str, name: str, stage: str, touched: list[list[int]] | None) -> None:
-    """Note that ``stage`` is complete and replaces partitions of ``path``. The note appears at once or not at all."""
+def note_swap(spark: SparkSession, path: str, name: str, stage: str, details: object) -> None:
+    """Note that ``stage`` is complete and goes to ``path`` next. The note appears at once or not at all."""
     note = _swap_note(spark, path)
     fs, hpath = _fs_and_path(spark, note)
     _, draft = _fs_and_path(spark, stage.rstrip("/") + ".note")
     out = fs.create(draft, True)
-    out.write(bytearray(json.dumps({"name": name, "stage": stage, "touched": touched}).encode()))
+    out.write(bytearray(json.dumps({"name": name, "stage": stage, "details": details}).encode()))
     out.close()
     fs.mkdirs(hpath.getParent())
     if not fs.rename(draft, hpath):
@@ -111,3 +111,48 @@ def noted_swap(spark: SparkSession, path: str) -> dict | None:
 def forget_swap(spark: SparkSession, path: str) -> None:
     """Remove the note of a swap that is now complete."""
     remove_own_folder(spark, _swap_note(spark, path))
+
+
+def move_files(spark: SparkSession, stage: str, path: str) -> None:
+    """Move the data files of a complete staged folder into the same folders below ``path``.
+
+    A file is in one place or the other, so the move can be repeated after a stop until none is left.
+    """
+    fs, source = _fs_and_path(spark, stage)
+    if not fs.exists(source):
+        return
+    root = path_of(spark, stage).rstrip("/") + "/"
+    found, files = fs.listFiles(source, True), []
+    while found.hasNext():
+        file = found.next().getPath()
+        inner = file.toUri().getPath().removeprefix(root)
+        if not any(part[0] in "_." for part in inner.split("/")):
+            files.append((file, inner))
+    for file, inner in files:
+        _, target = _fs_and_path(spark, f"{path.rstrip('/')}/{inner}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(file, target):
+            raise RuntimeError(f"could not move {file} to {target}")
+
+
+def deliver(spark: SparkSession, owner: str, stage: str, added: dict[str, str], replaced: dict[str, str] | None = None) -> None:
+    """Bring the folders of a complete staged outcome to their tables, each row once even if this stops anywhere.
+
+    ``added`` maps folders of ``stage`` to the tables that get their files, ``replaced`` to those they replace. The
+    outcome is noted under ``owner``; the next run calls ``finish_delivery`` with it before it does anything else.
+    """
+    note_swap(spark, owner, "delivery", stage, {"added": added, "replaced": replaced or {}})
+    finish_delivery(spark, owner)
+
+
+def finish_delivery(spark: SparkSession, owner: str) -> bool:
+    """Finish a delivery that stopped; returns whether there was one."""
+    left = noted_swap(spark, owner)
+    if left is None:
+        return False
+    for folder, path in left["details"]["added"].items():
+        move_files(spark, f"{left['stage']}/{folder}", path)
+    for folder, path in left["details"]["replaced"].items():
+        spark.read.parquet(f"{left['stage']}/{folder}").write.mode("overwrite").parquet(path)
+    forget_swap(spark, owner)
+    return True

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starshelf.params import LoadParams
+from starshelf.plans import storage
+from starshelf.plans.follow import follow_store
 from starshelf.plans.maintenance import rebucket_archive
 from starshelf.schema import ARCHIVE_NAMES, ARCHIVE_SCHEMA
 from starshelf.sources.snapshot import read_archive
@@ -15,10 +20,34 @@ from starshelf.streaming.feed_stream import count_batch, read_cell_counts
 PARAMS = LoadParams(prefix="ref", num_ccds=4, num_buckets=6, chunk_keys=100, write_slices=2)
 
 
+# Spark's Python workers rebuild the client below from its pickled code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class Stop(Exception):
     pass
 
 
+class Growing:
+    """A made-up store: list i holds so many elements at a time, every fifth of them invalid."""
+
+    def __init__(self, options):
+        self.pushed = int(options["pushed"])
+
+    def scan_keys(self):
+        return [f"ref_1_{i}" for i in range(8)] + ["ref_1_bad", "other"]
+
+    def list_length(self, key):
+        return self.pushed if key != "ref_1_3" else 2
+
+    def read_range(self, key, start, end):
+        return ["junk" if i % 5 == 4 else " ".join([key, "1", str(i // 2), "1", *["1.5"] * 19, "7", "1736200000"]) for i in range(start, end)]
+
+
+def growing(options):
+    return Growing(options)
+
+
 def stopped_everywhere(monkeypatch, start, run, result, after=1):
     """Stop ``run`` after each write from number ``after`` on, repeat it, and compare with a run without a stop."""
     write = DataFrameWriter.parquet
@@ -108,3 +137,33 @@ def test_cell_counts(spark, workdir, monkeypatch):
         lambda name: sorted(tuple(r) for r in read_cell_counts(spark, f"{workdir}/{name}/counts").collect()),
         after=4,  # the first three only stage what the batch brings
     )
+
+
+def test_following_a_store(spark, workdir, monkeypatch):
+    """Stops after the last staging writes, and between the tables that get their files."""
+
+    def follow(name, pushed):
+        paths = [f"{workdir}/{name}/{part}" for part in ("archive", "rejects", "state")]
+        follow_store(spark, growing, paths[0], PARAMS, rejects_path=paths[1], state_path=paths[2], slices=2, pushed=str(pushed))
+
+    def result(name):
+        return held(spark, f"{workdir}/{name}/archive"), spark.read.parquet(f"{workdir}/{name}/rejects").count()
+
+    stopped_everywhere(monkeypatch, lambda name: follow(name, 3), lambda name: follow(name, 11), result, after=4)
+    wanted = result("whole")
+    assert len(wanted[0]) == 7 * 9 + 2 and wanted[1] == 7 * 2 + 11
+
+    follow("moves", 3)
+    move, moved = storage.move_files, []
+
+    def stopping(spark, stage, path):
+        move(spark, stage, path)
+        moved.append(path)
+        if len(moved) == 1:
+            raise Stop
+
+    monkeypatch.setattr(storage, "move_files", stopping)
+    with pytest.raises(Stop):
+        follow("moves", 11)
+    follow("moves", 11)
+    assert result("moves") == wanted
