@@ -11,6 +11,7 @@ and then looked up.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 from array import array
@@ -31,7 +32,7 @@ from starshelf.llm.common import staged
 # Before a blank or line end between two other characters, and between a letter and a mark.
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W\d_²])(?=[.,!?;%$#&*|])")
 # Two generations of so many parts are kept; parts that are met again move to the newer one.
-CACHED_PARTS = 200_000
+CACHED_PARTS = 280_000
 CACHED_LENGTH = 64
 # Texts of about so many characters are aligned together, which bounds what a task holds.
 GROUP_CHARS = 1 << 18
@@ -78,6 +79,8 @@ class Aligner:
         pieces = map(self.second.id_to_piece, range(len(self.second)))
         self.second_bytes = [self._piece_bytes(piece) for piece in pieces]
         # A token that reaches over a cut would be lost, so such vocabularies get their texts whole.
+        # A byte-level vocabulary with all bytes and no normalizer gives back any text, which need not be checked.
+        self.faithful = self.first.normalizer is None and set(letters) <= self.first.get_vocab(with_added_tokens=False).keys()
         vocabulary = [*self.first_bytes.values(), *self.second_bytes]
         self.cuts = not any(CUT.search(token.decode(errors="ignore")) for token in vocabulary)
         self.known: dict[str, Part | None] = {}
@@ -95,36 +98,44 @@ class Aligner:
         fed = [part[1:] if part[0] == " " else f"\n{part}" for part in parts]
         lefts = self.first.encode_batch(parts, add_special_tokens=False)
         rights = self.second.encode(fed, return_type="offset_mapping", num_threads=1)
-        for part, left, right in zip(parts, lefts, rights):
-            skip = 0 if part[0] == " " else 2
-            self.known[part] = self._aligned(part, left.ids, left.offsets, right["ids"][skip:], right["offsets"][skip:], skip)
-            if self.known[part] is None:
-                self.altered.add(part)
+        # The many short lists below hold no cycles, so looking for those would only take time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            for part, left, right in zip(parts, lefts, rights):
+                skip = 0 if part[0] == " " else 2
+                self.known[part] = self._aligned(part, left.ids, left.offsets, right["ids"][skip:], right["offsets"][skip:], skip)
+                if self.known[part] is None:
+                    self.altered.add(part)
+        finally:
+            if collecting:
+                gc.enable()
 
     def _aligned(self, part: str, a: list[int], a_at: list, b: list[int], b_at: list, skip: int) -> Part | None:
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        raw = part.encode()
-        if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
+        b_bytes, raw = list(map(self.second_bytes.__getitem__, b)), part.encode()
+        if b"".join(b_bytes) != raw:
+            return None
+        plain = len(raw) == len(part)
+        a_bytes = [] if plain and self.faithful else list(map(self.first_bytes.__getitem__, a))
+        if not self.faithful and b"".join(a_bytes) != raw:
             return None
         # The model counts characters after its own blank, or with the line end before the part.
         shift = -1 if skip else 1
-        if len(raw) == len(part):
+        if plain:
             a_ends, b_ends = [end for _, end in a_at], [end + shift for _, end in b_at]
         else:
-            at = [0, *accumulate(len(c.encode()) for c in part)]
+            at = [0, *accumulate([1 if c < "\x80" else len(c.encode()) for c in part])]
             b_at = [(begin + shift, end + shift) for begin, end in b_at]
             if not skip:
                 b_at[0] = 0, b_at[0][1]
             a_ends, b_ends = token_ends(a_at, a_bytes, at), token_ends(b_at, b_bytes, at)
-        b_index = {end: i for i, end in enumerate(b_ends)}
+        b_index = dict(zip(b_ends, range(len(b))))
+        a_names, b_names = list(map(str, a)), list(map(str, b))
         groups, pairs, i, j = [], [], 0, 0
         for k, end in enumerate(a_ends):
             m = b_index.get(end)
             if m is not None:
-                if i == k and j == m:
-                    groups.append(f"{a[k]}|{b[m]}")
-                else:
-                    groups.append(f"{','.join(map(str, a[i : k + 1]))}|{','.join(map(str, b[j : m + 1]))}")
+                groups.append(f"{','.join(a_names[i : k + 1])}|{','.join(b_names[j : m + 1])}")
                 pairs.append(a[k] << 32 | b[m])
                 i, j = k + 1, m + 1
         counts = len(a) << 2 * COUNT_BITS | len(b) << COUNT_BITS | len(groups)
