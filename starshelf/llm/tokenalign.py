@@ -32,10 +32,11 @@ from starshelf.llm.common import staged
 # Before a blank or line end between two other characters, and between a letter and a mark.
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W\d_²])(?=[.,!?;%$#&*|])")
 # Two generations of so many parts are kept; parts that are met again move to the newer one.
-CACHED_PARTS = 280_000
+CACHED_PARTS = 240_000
 CACHED_LENGTH = 64
 # Texts of about so many characters are aligned together, which bounds what a task holds.
 GROUP_CHARS = 1 << 18
+SCORED_DOCS = 256
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -248,11 +249,12 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = batch["pairs"]
-            ends = pairs.offsets.to_numpy()
-            best, total = shared.value.score(pairs.values.to_numpy()[: ends[-1]], ends)
-            columns = [*(batch[c] for c in plain), batch["n_groups"], pa.array(best), pa.array(total), batch["groups_sha256"]]
-            yield pa.RecordBatch.from_arrays(columns, [*plain, "n_links", "n_best", "count_sum", "groups_sha256"])
+            for start in range(0, batch.num_rows, SCORED_DOCS):  # The links of a whole batch would take much memory.
+                some = batch.slice(start, SCORED_DOCS)
+                ends = some["pairs"].offsets.to_numpy()
+                best, total = shared.value.score(some["pairs"].values.to_numpy()[ends[0] : ends[-1]], ends - ends[0])
+                columns = [*(some[c] for c in plain), some["n_groups"], pa.array(best), pa.array(total), some["groups_sha256"]]
+                yield pa.RecordBatch.from_arrays(columns, [*plain, "n_links", "n_best", "count_sum", "groups_sha256"])
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     return rows.mapInArrow(run, schema)
