@@ -17,6 +17,8 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 RARE_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Between a letter and one of these marks a token always ends.
 MARKS = ".,!?;:%$#&*|"
+# In lower case this letter ends in a combining dot, which forms a token with the marks after it.
+DOTTED_I = "\u0130"
 CACHED_WORDS = 800_000
 CACHED_LENGTH = 48
 BATCH_WORDS = 4096
@@ -122,7 +124,7 @@ class WordCache:
             ids[0] = first
         fresh = {w for words, ids in zip(group, found) for w, i in zip(words, ids) if i is None}
         stems = {w: w.rstrip(MARKS) for w in fresh}
-        marked = [(w, s, w[len(s) :]) for w, s in stems.items() if len(s) < len(w) and s[-1:].isalpha()]
+        marked = [(w, s, w[len(s) :]) for w, s in stems.items() if len(s) < len(w) and s[-1:].isalpha() and s[-1] != DOTTED_I]
         marks = list({m for _, _, m in marked})
         ends = dict(zip(marks, self._ids(marks)))
         self._learn({s for _, s, _ in marked})

@@ -53,6 +53,8 @@ BESIDE = set(
 # The same for the parts at the top of a page; inside an article they hold its title.
 ABOVE = {"header"}
 
+ANCHORED = set("h1 h2 h3 h4 h5 h6 p li dt dd".split())
+
 
 @dataclass
 class Tag:
@@ -78,12 +80,16 @@ class Element:
     words: int = 0
 
 
-def _names(attributes: str) -> tuple[list[str], set[str], bool]:
-    """Classes, the words of classes, id and role, and whether the element is hidden."""
+def _names(name: str, attributes: str) -> tuple[list[str], set[str], bool]:
+    """Classes, the words of classes, id and role, and whether the element is hidden.
+
+    Ids of headings, paragraphs and list items are anchors made from their text, so they say nothing about their part.
+    """
     if not NAMING.search(attributes):
         return [], set(), False
     found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
-    words = re.findall("[a-z]+", " ".join(re.sub("([a-z])([A-Z])", r"\1 \2", found.get(k, "")) for k in ("class", "id", "role")).lower())
+    keys = ("class", "role") if name in ANCHORED else ("class", "id", "role")
+    words = re.findall("[a-z]+", " ".join(re.sub("([a-z])([A-Z])", r"\1 \2", found.get(k, "")) for k in keys).lower())
     bare = ATTRIBUTE.sub("", attributes).lower().split()
     return found.get("class", "").lower().split(), set(words), "hidden" in bare or "display:none" in found.get("style", "").replace(" ", "")
 
@@ -148,7 +154,7 @@ def page_items(page: str) -> tuple[list[Tag | Text], list[Element]]:
             if name in BLOCKS and (p := next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in BLOCKS), None)) is not None:
                 if stack[p][0] == "p":
                     close(p)
-            classes, words, hidden = _names(piece[4])
+            classes, words, hidden = _names(name, piece[4])
             out = name in LEFT_OUT or hidden or name == "header" and not marked
             named = name == "form" or bool(words & BESIDE or not marked and words & ABOVE)
             element = stack[-1][2] if stack else 0

@@ -68,6 +68,11 @@ def test_short_blocks_of_an_article_stay(page):
     assert main_text(page.format(article), WEIGHTS | {"p": 3.0}) == "\n\n".join(blocks)
 
 
+def test_anchors_named_like_side_parts_stay():
+    page = f"<article><h2 id='related-work'>Related work</h2><p>{WORDS}<h2 id=search>Search</h2><p id=notice>{WORDS}</article>"
+    assert main_text(page, WEIGHTS) == f"Related work\n\n{WORDS}\n\nSearch\n\n{WORDS}"
+
+
 def test_odd_tables(spark):
     schema = "page_id long, url string, html string, text string"
     assert extract_main_text(spark.createDataFrame([], schema)).collect() == []

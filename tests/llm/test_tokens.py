@@ -19,7 +19,7 @@ from starshelf.llm.tokenfiles import TokenFile, TokenFileWriter, token_round_tri
 
 ODD = [
     None, "", " ", "\n", "a  b", "a\n b \n\n c", " a b ", "x\ty z  q", "don't DON'T we'll x's", "É é ß ǅ 日本 語", "e ́a",
-    "one<|endoftext|> two <|endoftext|>, <|startoftext|>", "x1 22 3.14, (a) [b]. c|> d", "a b  c", "w" * 5000,
+    "one<|endoftext|> two <|endoftext|>, <|startoftext|>", "x1 22 3.14, (a) [b]. c|> d", "a b  c", "w" * 5000, "GİTTİ. Gİ, İ! İ gitti.",
 ]  # made up
 
 
