@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starshelf.llm.linechunks import clean_lines, remove_repeated_chunks
 
@@ -65,3 +66,27 @@ def test_whole_passages_of_short_lines_go(documents, lines, words):
 def test_columns_and_empty_table(documents):
     docs = documents([])
     assert clean_lines(docs).collect() == [] and clean_lines(docs).columns == docs.columns
+
+
+def test_passages_without_blanks_go(documents):
+    passage = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(120))
+    got = {r.doc_id: r.text for r in clean_lines(documents([(i, f"{i}\n{passage}") for i in range(3)])).collect()}
+    assert got == {0: f"0\n{passage}", 1: "1", 2: "2"}
+
+
+def test_columns_named_like_results(documents):
+    passage = " ".join(map(str, range(30)))
+    names = ["removed_chunks", "first_docs", "lines", "gone", "new_text", "doc", "a.b"]
+    docs = documents([(1, passage), (2, f"x\n{passage}")])
+    for name in names:
+        docs = docs.withColumn(name, F.lit("own"))
+    cleaned = clean_lines(docs)
+    assert cleaned.columns == docs.columns
+    assert {r.doc_id: (r.text, *(r[n] for n in names)) for r in cleaned.collect()} == {1: (passage, *["own"] * 7), 2: ("x", *["own"] * 7)}
+    assert {r.doc_id: r.removed_chunks for r in remove_repeated_chunks(docs).collect()} == {1: 0, 2: 1}
+
+
+def test_very_long_text_of_short_lines(documents):
+    words = [f"w{i}" for i in range(60_000)]
+    got = {r.doc_id: r.text for r in clean_lines(documents([(1, "\n".join(words)), (2, "\n".join(["new", *words[30_000:], "end"]))])).collect()}
+    assert got == {1: "\n".join(words), 2: "new\nend"}
