@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import archive as archive_ops
 from starshelf.operators import feed as feed_ops
-from starshelf.operators import inspection, periods, planning, sky, steps, transients
+from starshelf.operators import inspection, periods, planning, sky, steps, transients, variables
 from starshelf.params import LoadParams
 from starshelf.plans import audit, load, maintenance, merge, writes
 from starshelf.plans.storage import path_exists
@@ -96,6 +96,10 @@ def new_stars(spark: SparkSession, folder: str) -> DataFrame:
     return archive_ops.new_stars(lists_of(spark, folder), measurements_of(spark, folder), STANDARD)
 
 
+def find_variables(spark: SparkSession, folder: str) -> DataFrame:
+    return variables.find_variables(measurements_of(spark, folder))
+
+
 def find_periods(spark: SparkSession, folder: str) -> DataFrame:
     return periods.find_periods(measurements_of(spark, folder))
 
