@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,11 +27,12 @@ INSIDE_COST, OUTSIDE_COST, UNKNOWN_COST = 0.05, 12.0, 0.5
 PIECES = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style|noscript|template|textarea|iframe|title)\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>
-    |<[!?/][^>]*>""",
+    |<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*+)>
+    |<[!?/][^>]*+>
+    |<[a-z!?/][^>]*+\Z""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""(?<![a-z-])([a-z-]++)\s*+=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAMING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set(
@@ -54,6 +56,18 @@ BESIDE = set(
 ABOVE = {"header"}
 
 ANCHORED = set("h1 h2 h3 h4 h5 h6 p li dt dd".split())
+# Words at the end of an id that only say that something is a part, not which.
+PART_WORDS = set("area articles bar block box button buttons container content form inner links list posts section stories wrap wrapper".split())
+
+# End tags that may be left out: elements that a new one closes, and those that shield what is around them.
+_CELLS, _ROWS, _GROUPS = {"td", "th"}, {"tr"}, {"tbody", "tfoot", "thead"}
+CLOSES = (
+    dict.fromkeys(["li"], ({"li"}, {"ul", "ol", "menu"}))
+    | dict.fromkeys(["dt", "dd"], ({"dt", "dd"}, {"dl"}))
+    | dict.fromkeys(_CELLS, (_CELLS, _ROWS | {"table"}))
+    | dict.fromkeys(_ROWS, (_ROWS, {"table"}))
+    | dict.fromkeys(_GROUPS, (_GROUPS, {"table"}))
+)
 
 
 @dataclass
@@ -80,16 +94,22 @@ class Element:
     words: int = 0
 
 
-def _names(name: str, attributes: str) -> tuple[list[str], set[str], bool]:
+def _names(name: str, attributes: str, marked: bool) -> tuple[list[str], set[str], bool]:
     """Classes, the words of classes, id and role, and whether the element is hidden.
 
     Ids of headings, paragraphs and list items are anchors made from their text, so they say nothing about their part.
+    Ids of other elements inside a marked article may be anchors, too: of ``social-effects`` and ``user-comments`` only the
+    noun at the end tells what the part is.
     """
     if not NAMING.search(attributes):
         return [], set(), False
     found = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
-    keys = ("class", "role") if name in ANCHORED else ("class", "id", "role")
-    words = re.findall("[a-z]+", " ".join(re.sub("([a-z])([A-Z])", r"\1 \2", found.get(k, "")) for k in keys).lower())
+    parts = {k: re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", found.get(k, "")).lower()) for k in ("class", "id", "role")}
+    if name in ANCHORED:
+        parts["id"] = []
+    elif marked:
+        parts["id"] = [word for word in parts["id"] if word not in PART_WORDS][-1:]
+    words = [word for part in parts.values() for word in part]
     bare = ATTRIBUTE.sub("", attributes).lower().split()
     return found.get("class", "").lower().split(), set(words), "hidden" in bare or "display:none" in found.get("style", "").replace(" ", "")
 
@@ -119,6 +139,9 @@ def page_items(page: str) -> tuple[list[Tag | Text], list[Element]]:
     items: list[Tag | Text] = []
     elements = [Element("", 0)]
     stack: list[tuple[str, bool, int]] = []
+    # How many elements of each name are open, and where in the stack those stand that structure the page.
+    opened: Counter[str] = Counter()
+    structure: list[int] = []
     left_out = marked = block = at = 0
 
     def close(upto: int) -> None:
@@ -126,7 +149,20 @@ def page_items(page: str) -> tuple[list[Tag | Text], list[Element]]:
         for name, out, _ in stack[upto:]:
             left_out -= out
             marked -= name in MARKED
+            opened[name] -= 1
         del stack[upto:]
+        while structure and structure[-1] >= upto:
+            structure.pop()
+
+    def close_before(name: str) -> None:
+        """Close what ends where an element of this name starts."""
+        if name in BLOCKS and structure and stack[structure[-1]][0] == "p":
+            close(structure[-1])
+        closed, shields = CLOSES.get(name, ((), ()))
+        if any(opened[other] for other in closed):
+            nearest = next(i for i in reversed(structure) if stack[i][0] in closed or stack[i][0] in shields)
+            if stack[nearest][0] in closed:
+                close(nearest)
 
     def add_text(text: str) -> None:
         element = stack[-1][2] if stack else 0
@@ -144,24 +180,25 @@ def page_items(page: str) -> tuple[list[Tag | Text], list[Element]]:
         classes: list[str] = []
         element = stack[-1][2] if stack else 0
         if ending:
-            upto = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if upto is not None:
+            if opened[name]:
+                upto = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name)
                 visible, element = not left_out, stack[upto][2]
                 close(upto)
                 if not visible:
                     continue
         else:
-            if name in BLOCKS and (p := next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in BLOCKS), None)) is not None:
-                if stack[p][0] == "p":
-                    close(p)
-            classes, words, hidden = _names(name, piece[4])
+            close_before(name)
+            classes, words, hidden = _names(name, piece[4], marked > 0)
             out = name in LEFT_OUT or hidden or name == "header" and not marked
             named = name == "form" or bool(words & BESIDE or not marked and words & ABOVE)
             element = stack[-1][2] if stack else 0
             if name not in VOID:
                 elements.append(Element(name, element, named and name not in ("html", "body", *MARKED)))
                 element = len(elements) - 1
+                if name in BLOCKS or name in SPACES:
+                    structure.append(len(stack))
                 stack.append((name, out, element))
+                opened[name] += 1
                 left_out += out
                 marked += name in MARKED
         if not left_out:
@@ -251,7 +288,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id, url, text, n_chars``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Character references are decoded.
-    Null and empty pages, and pages without an article, get an empty text. An empty table gives an empty result.
+    Null and empty pages, and pages without an article, get an empty text. An empty table gives an empty result. Very long
+    pages are read whole; a tag that the page's end cuts off is no text.
     """
     weights = learn_weights(pages)
 

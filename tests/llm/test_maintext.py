@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -73,6 +74,33 @@ def test_anchors_named_like_side_parts_stay():
     assert main_text(page, WEIGHTS) == f"Related work\n\n{WORDS}\n\nSearch\n\n{WORDS}"
 
 
+def test_sections_with_anchors_stay_and_separate_parts_go():
+    kept = f"<section id=social-effects><h2>Social effects</h2><p>{WORDS}</section><div id='related-work'><p>{WORDS}</div>"
+    gone = "".join(f"<div id={i}><p>Gone</div>" for i in ("user-comments", "share-buttons", "related-posts", "newsletterSignup"))
+    assert main_text(f"<article><p>{WORDS}{kept}{gone}</article>", WEIGHTS) == "\n\n".join([WORDS, "Social effects", WORDS, WORDS])
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<ul><li class=promo>Buy<li>first point<li>second <b>point</ul>", "first point\n\nsecond point"),
+        ("<ul><li>outer<ul><li class=promo>Buy<li>inner</ul>still outer<li>next</ul>", "outer\n\ninner\n\nstill outer\n\nnext"),
+        ("<dl><dt class=promo>Buy<dd>meaning<dt>word</dl>", "meaning\n\nword"),
+        ("<table><tr><td class=sidebar>Menu<td>cell<tr class=ad><td>Buy<tr><td>last</table>", "cell\n\nlast"),
+    ],
+)
+def test_end_tags_may_be_left_out(page, text):
+    assert main_text(f"<article><p>{WORDS}{page}</article>", WEIGHTS) == f"{WORDS}\n\n{text}"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<b></i>", "<b><p>x</p>", "<!", "<", "<x", "a", "<b class", "<div>", "<li>x", "<td><b>"])
+def test_long_malformed_pages_take_seconds(piece):
+    started = time.process_time()
+    main_text(f"<p>{WORDS}</p>" + piece * (1_000_000 // len(piece)), WEIGHTS)
+    main_text(f"<p {piece * (1_000_000 // len(piece))}>{WORDS}</p>", WEIGHTS)
+    assert time.process_time() - started < 30
+
+
 def test_odd_tables(spark):
     schema = "page_id long, url string, html string, text string"
     assert extract_main_text(spark.createDataFrame([], schema)).collect() == []
