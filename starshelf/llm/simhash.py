@@ -119,10 +119,12 @@ def bucket_links(keys: np.ndarray, fps: np.ndarray, radius: int) -> tuple[np.nda
     of n fingerprints yields at most n - 1 links.
     """
     n = len(keys)
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if n else np.empty(0, dtype=np.int64)
+    if not n:
+        return fps, fps
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     left = np.repeat(np.r_[starts[1:], n], np.diff(np.r_[starts, n])) - np.arange(n)
     group = np.arange(n)
-    planes = _planes(fps) if n else None
+    planes = _planes(fps)
     lanes, shift, links = np.flatnonzero(left > 1), 1, []
     while len(lanes):
         open_lanes = lanes[group[lanes] != group[lanes + shift]]

@@ -69,6 +69,12 @@ def test_bit_sliced_links_join_what_brute_force_joins():
     assert len(links) < len(values)
 
 
+def test_no_fingerprints_have_no_links():
+    none = np.empty(0, dtype=np.int64)
+    a, b = bucket_links(none, none, 2)
+    assert len(a) == len(b) == 0 and a.dtype == b.dtype == np.int64
+
+
 def test_links_over_buckets_agree_with_brute_force_also_for_crowded_buckets(spark):
     values = near_values(random.Random(6))
     signed = [(v - (1 << 64) if v >> 63 else v,) for v in values]
