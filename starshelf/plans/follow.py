@@ -39,7 +39,8 @@ def new_elements(added: DataFrame, factory: ClientFactory, options: dict[str, st
     first = F.explode(F.sequence("loaded", F.col("n_lines") - 1, F.lit(RANGE_ELEMENTS))).alias("first")
     ranges = added.select("key", "n_lines", *PLACE, first).withColumn("last", F.least("n_lines", F.col("first") + RANGE_ELEMENTS))
     schema = "key string, pos int, line string, ccd int, bucket int, key_reason string"
-    return ranges.repartition("key", "first").mapInArrow(run, schema)
+    # In key order, a task reads neighbouring lists together.
+    return ranges.orderBy("key", "first").mapInArrow(run, schema)
 
 
 def follow_store(
