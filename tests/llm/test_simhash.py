@@ -85,6 +85,16 @@ def test_links_over_buckets_agree_with_brute_force_also_for_crowded_buckets(spar
         assert same_groups([(r.a % (1 << 64), r.b % (1 << 64)) for r in rows], values) == expected
 
 
+def test_links_of_fewer_buckets_than_tasks(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = fingerprint_links(spark.createDataFrame([(5,), (7,)], "fp long")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert {(r.a, r.b) for r in rows} == {(5, 7)}
+
+
 def test_groups_of_documents(documents):
     rng = random.Random(7)
     long = [" ".join(rng.choice("abcdefghij") * rng.randint(1, 5) for _ in range(400)) for _ in range(3)]
