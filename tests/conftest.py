@@ -64,6 +64,11 @@ def duck001(sf001):
     return duck_over(sf001)
 
 
+@pytest.fixture(scope="session")
+def duck01(sf01):
+    return duck_over(sf01)
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""

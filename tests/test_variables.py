@@ -22,11 +22,10 @@ def test_ranked_values_of_ranges():
 
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
 def test_all_stars_match_sql(spark, request, tables):
-    from conftest import duck_over
-
+    duck = request.getfixturevalue({"sf01": "duck01", "odd": "duck_odd"}[tables])
     folder = request.getfixturevalue(tables)
     got = {(r.ccd, r.star_id): tuple(r)[2:] for r in jobs.find_variables(spark, folder).collect()}
-    want = {r[:2]: r[2:] for r in duck_over(folder).execute(FIND_VARIABLES_SQL).fetchall()}
+    want = {r[:2]: r[2:] for r in duck.execute(FIND_VARIABLES_SQL).fetchall()}
     assert got.keys() == want.keys()
     for star, values in want.items():
         assert got[star] == pytest.approx(values, rel=1e-9, abs=1e-12)
