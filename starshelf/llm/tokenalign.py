@@ -248,6 +248,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     plain = ["doc_id", "n_a", "n_b", "n_groups"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # All texts are aligned by now, and the worker's known parts take much memory.
         for batch in batches:
             for start in range(0, batch.num_rows, SCORED_DOCS):  # The links of a whole batch would take much memory.
                 some = batch.slice(start, SCORED_DOCS)
