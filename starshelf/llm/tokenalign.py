@@ -36,7 +36,9 @@ CACHED_PARTS = 240_000
 CACHED_LENGTH = 64
 # Texts of about so many characters are aligned together, which bounds what a task holds.
 GROUP_CHARS = 1 << 18
-SCORED_DOCS = 256
+# A text's links are kept in rows of at most so many, as Spark hands rows to tasks by number, whatever their size.
+ROW_LINKS = 256
+SCORED_ROWS = 1024
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -186,7 +188,8 @@ def _groups_of_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, list[str | No
 def aligned_texts(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     """Each whole text's numbers of tokens and groups, the digest of its groups, and its links as id pairs.
 
-    A link is one number: the first tokenizer's id times 2^32, plus the second one's.
+    A link is one number: the first tokenizer's id times 2^32, plus the second one's. A text with many links takes
+    several rows with the same ``text_row``, of which only the first holds the other values.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,13 +203,23 @@ def aligned_texts(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
                     counts.append((total >> 2 * COUNT_BITS, total >> COUNT_BITS & most, total & most))
                     digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if parts else "")
                     links.append(b"".join(pairs))
-                ends = np.cumsum([0, *(len(x) // 8 for x in links)])
+                ends, every, first = [0], [], []
+                for text, x in enumerate(links):
+                    end = ends[-1] + len(x) // 8
+                    cuts = [*range(ends[-1] + ROW_LINKS, end, ROW_LINKS), end]
+                    ends += cuts
+                    every += [text] * len(cuts)
+                    first += [text] + [None] * (len(cuts) - 1)
                 pairs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), dtype="<i8")))
-                columns = [batch["doc_id"].slice(start, len(texts)), *(pa.array(c) for c in zip(*counts)), pa.array(digests), pairs]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>")
+                once = [batch["doc_id"].slice(start, len(texts)), *(pa.array(c) for c in zip(*counts)), pa.array(digests)]
+                text_row = batch["text_row"].slice(start, len(texts)).take(pa.array(every, pa.int32()))
+                columns = [text_row, *(c.take(pa.array(first, pa.int32())) for c in once), pairs]
+                yield pa.RecordBatch.from_arrays(columns, ["text_row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs"])
+
+    number = F.monotonically_increasing_id().alias("text_row")
+    rows = docs.select(number, F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    schema = "text_row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>"
+    return rows.mapInArrow(run, schema)
 
 
 class LinkCounts:
@@ -245,20 +258,28 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     rows = staged(aligned_texts(docs, definition, model), "aligned")
     table = rows.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(LinkCounts(table["pair"].to_numpy(), table["n"].to_numpy()))
-    plain = ["doc_id", "n_a", "n_b", "n_groups"]
+    plain = ["text_row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner.cache_clear()  # All texts are aligned by now, and the worker's known parts take much memory.
         for batch in batches:
-            for start in range(0, batch.num_rows, SCORED_DOCS):  # The links of a whole batch would take much memory.
-                some = batch.slice(start, SCORED_DOCS)
+            for start in range(0, batch.num_rows, SCORED_ROWS):  # The links of a whole batch would take much memory.
+                some = batch.slice(start, SCORED_ROWS)
                 ends = some["pairs"].offsets.to_numpy()
                 best, total = shared.value.score(some["pairs"].values.to_numpy()[ends[0] : ends[-1]], ends - ends[0])
-                columns = [*(some[c] for c in plain), some["n_groups"], pa.array(best), pa.array(total), some["groups_sha256"]]
-                yield pa.RecordBatch.from_arrays(columns, [*plain, "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return rows.mapInArrow(run, schema)
+                columns = [*(some[c] for c in plain), pa.array(best), pa.array(total)]
+                yield pa.RecordBatch.from_arrays(columns, [*plain, "n_best", "count_sum"])
+
+    schema = "text_row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_best long, count_sum long"
+    total = lambda name: F.sum(name).alias(name)
+    texts = rows.mapInArrow(run, schema).groupBy("text_row").agg(
+        F.max("doc_id").alias("doc_id"),
+        *map(total, ["n_a", "n_b", "n_groups"]),
+        F.sum("n_groups").alias("n_links"),
+        *map(total, ["n_best", "count_sum"]),
+        F.max("groups_sha256").alias("groups_sha256"),
+    )
+    return texts.drop("text_row")
 
 
 def read_piece_model(path: str) -> bytes:

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starshelf.llm.encoding import read_tokenizer
-from starshelf.llm.tokenalign import align_tokens, byte_letters, read_piece_model
+from starshelf.llm.tokenalign import ROW_LINKS, align_tokens, aligned_texts, byte_letters, read_piece_model
 
 FIELDS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 ODD = [
@@ -91,3 +91,15 @@ def test_alignment_equals_that_of_whole_texts(documents):
 def test_no_documents_give_no_rows(documents):
     assert aligned(documents([])) == {}
     assert aligned(documents([(1, None), (2, "▁")])) == {1: (0, 0, 0, 0, 0, 0, ""), 2: (0, 0, 0, 0, 0, 0, "")}
+
+
+def test_links_of_long_texts_take_rows_of_bounded_size(documents):
+    rows = {1: "some made-up words, " * 2000, 2: None, 3: "short", 4: "more words " * 700}
+    tokenizers = read_tokenizer(model_path("byte_bpe_50k.json")), read_piece_model(model_path("piece_bpe_32k.model"))
+    kept = aligned_texts(documents(list(rows.items())), *tokenizers).collect()
+    assert max(len(row.pairs) for row in kept) <= ROW_LINKS
+    links = Counter()
+    for row in kept:
+        links[row.text_row] += len(row.pairs)
+    assert {row.doc_id: links[row.text_row] for row in kept if row.doc_id} == {row.doc_id: row.n_groups for row in kept if row.doc_id}
+    assert aligned(documents(list(rows.items()))) == expected(rows)
